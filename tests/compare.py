@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -60,7 +61,8 @@ def assert_same_rows(df, sql: str, tables_dir: str):
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
     a, b = normalise(s_rows), normalise(d_rows)
     if a != b:
-        only_spark = [r for r in a if r not in b][:5]
-        only_sql = [r for r in b if r not in a][:5]
+        ca, cb = Counter(a), Counter(b)
+        only_spark = list((ca - cb).elements())[:5]
+        only_sql = list((cb - ca).elements())[:5]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only in Spark {only_spark}; "
                              f"only in SQL {only_sql}")

@@ -1,0 +1,21 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after counting it and finding it under a row bound;
+otherwise the join is left to the planner (sort-merge, or a broadcast that
+adaptive execution picks from the measured shuffle size).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension or calendar-derived table we are willing to ship to
+# every executor.  Far above a calendar of weeks, far below executor memory.
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows (checked by counting)."""
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
