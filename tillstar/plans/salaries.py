@@ -12,12 +12,13 @@ whole flow is one narrow, shuffle-free stage per page partition:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import rint_places
 from tillstar.functions.text import lower_key
 from tillstar.operators.ranking import top_ranked
+from tillstar.operators.variants import name_variants
 from tillstar.sources.api_pages import RECORD_COLUMNS, TEXT_COLUMNS, current_pages, explode_records
 
 MAX_TEXT = 255
@@ -228,22 +229,6 @@ def salary_year_over_year(salaries: DataFrame) -> DataFrame:
                          "prior_salary", change.alias("change_pct"))
 
 
-def name_variants(df: DataFrame, column: str, key: Column, key_name: str,
-                  count_name: str) -> DataFrame:
-    """Raw values whose normalised key has at least two distinct raw spellings.
-
-    Counts per raw value first (one row per distinct value), so the window
-    that counts spellings per key sees only distinct values.
-    """
-    per_value = (df.where(F.col(column).isNotNull())
-                 .groupBy(column).agg(F.count("*").alias(count_name))
-                 .withColumn(key_name, key))
-    spellings = F.count("*").over(Window.partitionBy(key_name))
-    return (per_value.withColumn("_spellings", spellings)
-            .where(F.col("_spellings") >= 2)
-            .select(key_name, column, count_name))
-
-
 def employer_name_variants(salaries: DataFrame) -> DataFrame:
     """Employer names spelled in several ways differing only in case or white space."""
     return name_variants(salaries, "Employer", lower_key("Employer"), "employer_key", "records")
