@@ -247,7 +247,8 @@ def salary_outliers(salaries: DataFrame, threshold: float = 3.5, min_peers: int
     group = ["Sector", "Employer", "Job_title"]
     long = salaries.select("_id", "Year", *group, F.inline(F.array(
         F.struct(F.lit("salary").alias("measure"), F.col("Salary").cast("double").alias("value")),
-        F.struct(F.lit("benefits"), F.col("Benefits").cast("double"))))).where(
+        F.struct(F.lit("benefits").alias("measure"),
+                 F.col("Benefits").cast("double").alias("value"))))).where(
         F.col("value").isNotNull())
     keys = [*group, "measure"]
     medians = long.groupBy(*keys).agg(F.count("*").alias("peer_count"),
