@@ -70,3 +70,29 @@ def customer_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 def weekly_active_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return plan.weekly_active_customers_approx(t.order_facts, t.customer_dim, t.date_dim)
+
+
+def customer_360_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a stored view through three rising cut-offs, ending at 2022-06-30."""
+    from tillstar.plans import customer_refresh
+    from tillstar.sources.storage import new_run_dir
+
+    _, conv, orders, cust, prod, dates = _chain(spark, tables_dir)
+    root = new_run_dir(spark, "customer_360")
+    for as_of in (dt.date(2022, 5, 31), dt.date(2022, 6, 14), AS_OF):
+        customer_refresh.refresh(spark, root, conv, orders, cust, prod, dates, as_of)
+    return customer_refresh.stored_view(spark, root)
+
+
+def star_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillstar.plans.star_quality import star_integrity_report as report
+
+    _, conv, orders, cust, prod, dates = _chain(spark, tables_dir)
+    return report(conv, orders, cust, prod, dates)
+
+
+def order_facts_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillstar.plans.star_quality import order_facts_dedup as dedup
+
+    clean, _ = dedup(Tables(spark, tables_dir).order_facts)
+    return clean

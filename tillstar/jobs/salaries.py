@@ -84,3 +84,11 @@ def employer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salary_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.salary_outliers(salary_ingest(spark, tables_dir))
+
+
+def replace_salary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace ``star.public_sector_salary`` with the typed salary rows and read it back."""
+    from tillstar.sinks.warehouse import replace_catalog_table
+
+    return replace_catalog_table(spark, salary_ingest(spark, tables_dir),
+                                 "star.public_sector_salary", plan.INGEST_TYPES)
