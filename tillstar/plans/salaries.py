@@ -101,13 +101,16 @@ def _text_fits(max_len: int = MAX_TEXT) -> Column:
     return ok
 
 
-def clean_records(records: DataFrame) -> DataFrame:
-    """Typed salary rows from raw records; see :func:`salary_ingest`."""
+def clean_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed salary rows from raw records; see :func:`salary_ingest`.
+
+    ``keep`` names extra input columns carried through unchanged.
+    """
     salary = parse_amount_text("Salary")
     benefits = parse_amount_text("Benefits")
     award = F.when(salary != 0, benefits.cast("double") / salary.cast("double") * F.lit(100.0))
     return (records.where(F.col("_id").isNotNull() & _text_fits())
-            .select(F.col("_id").try_cast("int").alias("_id"), "Sector", "Last_Name",
+            .select(*keep, F.col("_id").try_cast("int").alias("_id"), "Sector", "Last_Name",
                     "First_Name", salary.alias("Salary"), benefits.alias("Benefits"),
                     "Employer", "Job_title", parse_year("Year").alias("Year"),
                     rint_places(award, 3).cast("decimal(10,3)").alias("Award_percentage")))
