@@ -50,3 +50,32 @@ def article_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_order_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bakery.monthly_order_rate(_lines(spark, tables_dir))
+
+
+REPORTS = ["article_price_range", "nth_best_seller", "monthly_top_articles", "large_tickets",
+           "daily_average_revenue", "best_weekday_per_week", "article_peak_times",
+           "monthly_lowest_articles", "article_revenue_share", "monthly_order_rate"]
+
+
+def bakery_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ten sales reports over one read of the line table and store each as a table.
+
+    The line table is read once per report (Parquet column pruning keeps
+    each read to the columns the report needs).  Each report lands in its own
+    folder of a fresh run folder; the result lists report, row count and path,
+    counted from the stored tables.
+    """
+    from pyspark.sql import functions as F
+
+    from tillstar.sources.storage import new_run_dir
+
+    lines = _lines(spark, tables_dir)
+    out = new_run_dir(spark, "bakery_reports")
+    summary = None
+    for name in REPORTS:
+        path = f"{out}/{name}"
+        getattr(bakery, name)(lines).write.parquet(path)
+        stored = spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("report"), "row_count", F.lit(path).alias("path"))
+        summary = stored if summary is None else summary.unionByName(stored)
+    return summary
