@@ -1,10 +1,12 @@
 """Per-column profiles of a table: completeness, types and summary statistics.
 
 Numeric statistics come from one aggregation over the table (partial
-aggregates merge map-side).  Text statistics count each (column, value) pair
-once, then aggregate per column: the value counts are the only shuffle, and
-the mode is found with aggregations instead of a window over every value of
-a column.  The one-row-per-column results are unpivoted with ``inline``.
+aggregates merge map-side); exact quartiles come from a distributed
+selection (``operators/quantiles.py``), never from one buffer per column.
+Text statistics count each (column, value) pair once, then aggregate per
+column: the value counts are the only shuffle, and the mode is found with
+aggregations instead of a window over every value of a column.  The
+one-row-per-column results are unpivoted with ``inline``.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.sizing import broadcast_if_small
 
 PROFILE_COLUMNS = ["column_name", "count", "unique", "top", "freq", "mean", "std", "min",
@@ -42,22 +45,36 @@ def _numeric_profile(df: DataFrame, columns: Sequence[str], exact: bool,
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(f"`{c}`").cast("double")
-        q = (F.percentile(x, [0.25, 0.5, 0.75]) if exact
-             else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy))
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"),
                  F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.max(x).alias(f"hi{i}"), q.alias(f"q{i}")]
+                 F.max(x).alias(f"hi{i}")]
+        if not exact:
+            aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
     wide = df.agg(*aggs)
+    quartiles = [F.col(f"q{i}")[k].cast("double") if not exact else F.lit(None).cast("double")
+                 for i in range(len(columns)) for k in range(3)]
     rows = F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(f"c{i}").alias("count"),
         F.lit(None).cast("bigint").alias("unique"), F.lit(None).cast("string").alias("top"),
         F.lit(None).cast("bigint").alias("freq"), F.col(f"m{i}").alias("mean"),
         F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}")).alias("std"),
-        F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].cast("double").alias("p25"),
-        F.col(f"q{i}")[1].cast("double").alias("p50"),
-        F.col(f"q{i}")[2].cast("double").alias("p75"), F.col(f"hi{i}").alias("max"))
+        F.col(f"lo{i}").alias("min"), quartiles[3 * i].alias("p25"),
+        quartiles[3 * i + 1].alias("p50"), quartiles[3 * i + 2].alias("p75"),
+        F.col(f"hi{i}").alias("max"))
         for i, c in enumerate(columns)])
-    return wide.select(F.inline(rows))
+    stats = wide.select(F.inline(rows))
+    if not exact:
+        return stats
+    # Exact quartiles by distributed selection over (column_name, value) pairs.
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value"))
+        for c in columns])))
+    q = exact_quantiles(long, "value", ["column_name"], [0.25, 0.5, 0.75])
+    wide_q = q.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("q") == p, F.col("value"))).alias(n)
+          for p, n in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
+    return (stats.drop("p25", "p50", "p75").join(wide_q, "column_name", "left")
+            .select(*PROFILE_COLUMNS))
 
 
 def _text_profile(df: DataFrame, columns: Sequence[str], approx_unique: bool,
@@ -106,8 +123,8 @@ def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 10_000,
     frequency.  Other types get the count only.  NULLs are ignored.
 
     With ``exact=False`` quartiles come from ``percentile_approx`` and the
-    distinct count from HyperLogLog++, for tables too large for exact
-    quartiles (which hold every distinct value of a column).
+    distinct count from HyperLogLog++: one pass with bounded memory, for
+    dashboards over very large loads.
     """
     numeric, text, other = [], [], []
     for f in df.schema.fields:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import rint_places
 from tillstar.functions.text import lower_key
+from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.ranking import top_ranked
 from tillstar.operators.variants import name_variants
 from tillstar.sources.api_pages import RECORD_COLUMNS, TEXT_COLUMNS, current_pages, explode_records
@@ -171,14 +172,24 @@ def tail_rows(records: DataFrame, n: int = 5) -> DataFrame:
 # Analyses of the typed table ----------------------------------------------------
 
 def salary_by_sector_year(salaries: DataFrame) -> DataFrame:
-    """Headcount, mean and exact median salary, and total benefits per sector and year."""
-    return (salaries.groupBy("Sector", "Year")
-            .agg(F.count("*").alias("records"),
-                 F.count("Salary").alias("salary_count"),
-                 F.avg("Salary").cast("double").alias("mean_salary"),
-                 F.median("Salary").cast("double").alias("median_salary"),
-                 F.sum("Benefits").alias("total_benefits"),
-                 F.avg("Award_percentage").cast("double").alias("mean_award_percentage")))
+    """Headcount, mean and exact median salary, and total benefits per sector and year.
+
+    The median comes from a distributed selection (no group is held in one
+    buffer); NULL sectors and years are groups of their own.
+    """
+    stats = (salaries.groupBy("Sector", "Year")
+             .agg(F.count("*").alias("records"),
+                  F.count("Salary").alias("salary_count"),
+                  F.avg("Salary").cast("double").alias("mean_salary"),
+                  F.sum("Benefits").alias("total_benefits"),
+                  F.avg("Award_percentage").cast("double").alias("mean_award_percentage")))
+    medians = exact_quantiles(salaries, "Salary", ["Sector", "Year"], [0.5]).select(
+        F.col("Sector").alias("_s"), F.col("Year").alias("_y"),
+        F.col("value").alias("median_salary"))
+    joined = stats.join(medians, stats.Sector.eqNullSafe(medians._s)
+                        & stats.Year.eqNullSafe(medians._y), "left")
+    return joined.select("Sector", "Year", "records", "salary_count", "mean_salary",
+                         "median_salary", "total_benefits", "mean_award_percentage")
 
 
 def top_earners_per_employer(salaries: DataFrame, k: int = 3) -> DataFrame:
