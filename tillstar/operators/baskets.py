@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,19 +46,30 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float,
 
     Returns ``(itemsets, N)`` where itemsets has ``items`` (sorted) and ``freq``.
     """
+    # Baskets feed the count, the frequent-item pass and the tree building:
+    # keep them on the executors for the duration of the fit.
+    # Spread baskets and item groups over every core: the shuffle before this
+    # point may have been coalesced to a few partitions for small inputs.
+    parallelism = num_partitions or basket_df.sparkSession.sparkContext.defaultParallelism
+    basket_df = basket_df.repartition(parallelism).persist(StorageLevel.MEMORY_AND_DISK)
     n = basket_df.count()
     if n == 0:
+        basket_df.unpersist()
         spark = basket_df.sparkSession
         empty = spark.createDataFrame([], "items array<string>, freq bigint")
         return empty, 0
     threshold = min_count(min_support, n)
-    fp = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / n, minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
+    fp = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / n, minConfidence=1.0,
+                  numPartitions=parallelism)
     model = fp.fit(basket_df)
+    # The mined itemsets are read more than once by callers; materialise them
+    # once on the executors instead of mining again per read.
     itemsets = (model.freqItemsets
                 .where(F.col("freq") >= threshold)
-                .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint")))
+                .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    itemsets.count()
+    basket_df.unpersist()
     return itemsets, n
 
 
