@@ -42,6 +42,7 @@ def test_too_long_text_fails_and_keeps_previous_table(spark, scratch):
 def test_jdbc_replace_with_declared_types(spark, scratch):
     # Embedded in-memory Derby runs inside the JVM: no server, no port.
     url = "jdbc:derby:memory:salarytest;create=true"
+    # A made-up salary row for the test.
     rows = spark.createDataFrame(
         [(1, "x", decimal.Decimal("100000.00"), decimal.Decimal("0.062"))],
         "_id int, Sector string, Salary decimal(20,2), Award_percentage decimal(10,3)")

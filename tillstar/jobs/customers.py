@@ -1,7 +1,6 @@
 """Ready-to-run customer-lifecycle jobs reading the star schema from a folder.
 
-The cut-off date defaults to 2022-06-30, the last day of the reporting
-half-year the star schema was loaded for.
+The cut-off date is fixed at 2022-06-30 so results do not depend on the clock.
 """
 
 from __future__ import annotations
