@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import rint_places
+from tillstar.operators.cleaning import (DECIMAL_PATTERN, INTEGRAL_PATTERN, add_percentage,
+                                        cast_numeric, parse_number, strip_characters)
+from tillstar.operators.cleaning import tail_rows as generic_tail_rows
 from tillstar.functions.text import lower_key
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.ranking import top_ranked
@@ -23,8 +26,6 @@ from tillstar.operators.variants import name_variants
 from tillstar.sources.api_pages import RECORD_COLUMNS, TEXT_COLUMNS, current_pages, explode_records
 
 MAX_TEXT = 255
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGRAL_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 
 INGEST_COLUMNS = ["_id", "Sector", "Last_Name", "First_Name", "Salary", "Benefits",
                   "Employer", "Job_title", "Year", "Award_percentage"]
@@ -53,19 +54,13 @@ def _malformed(text: Column, ok: Column) -> Column:
     return text.isNotNull() & (text != "") & ~ok
 
 
-def parse_amount(col: str, dtype: str) -> Column:
-    text = F.trim(F.col(col))
-    return F.when(_decimal_ok(text), text.try_cast(dtype))
-
-
 def parse_year(col: str) -> Column:
-    text = F.trim(F.col(col))
-    return F.when(_integral_ok(text), text.try_cast("decimal(38,10)").try_cast("int"))
+    return parse_number(F.col(col), "int")
 
 
 def strip_currency(records: DataFrame) -> DataFrame:
     """Remove every ``$`` and ``,`` from Salary and Benefits; nothing else changes."""
-    return records.withColumns({c: F.translate(F.col(c), "$,", "") for c in ("Salary", "Benefits")})
+    return strip_characters(records, ("Salary", "Benefits"), "$,")
 
 
 def cast_salary_numbers(stripped: DataFrame, strict: bool = False) -> DataFrame:
@@ -75,24 +70,13 @@ def cast_salary_numbers(stripped: DataFrame, strict: bool = False) -> DataFrame:
     Malformed text gives NULL, or with ``strict`` fails the job with an error
     naming the column and value.
     """
-    out = {}
-    for col, parsed, ok in (("Salary", parse_amount("Salary", "double"),
-                             _decimal_ok(F.trim(F.col("Salary")))),
-                            ("Benefits", parse_amount("Benefits", "double"),
-                             _decimal_ok(F.trim(F.col("Benefits")))),
-                            ("Year", parse_year("Year"), _integral_ok(F.trim(F.col("Year"))))):
-        if strict:
-            bad = _malformed(F.trim(F.col(col)), ok)
-            parsed = F.when(bad, F.raise_error(F.concat(F.lit(f"malformed {col}: "),
-                                                        F.col(col)))).otherwise(parsed)
-        out[col] = parsed
-    return stripped.withColumns(out)
+    return cast_numeric(stripped, {"Salary": "double", "Benefits": "double", "Year": "int"},
+                        strict=strict)
 
 
 def award_percentage(numbers: DataFrame) -> DataFrame:
     """``rint(Benefits / Salary * 100 * 1000) / 1000`` in doubles; NULL when Salary is 0."""
-    ratio = F.when(F.col("Salary") != 0, F.col("Benefits") / F.col("Salary") * F.lit(100.0))
-    return numbers.withColumn("Award_percentage", rint_places(ratio, 3))
+    return add_percentage(numbers, "Benefits", "Salary", "Award_percentage", 3)
 
 
 def _text_fits(max_len: int = MAX_TEXT) -> Column:
@@ -161,12 +145,8 @@ def record_quarantine(records: DataFrame) -> DataFrame:
 
 
 def tail_rows(records: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` records with the greatest ``_id``, in ascending ``_id`` order.
-
-    A top-n: each partition keeps its own n largest before one small merge.
-    """
-    last = records.where(F.col("_id").isNotNull()).orderBy(F.col("_id").desc()).limit(n)
-    return last.orderBy("_id")
+    """The ``n`` records with the greatest ``_id``, in ascending ``_id`` order."""
+    return generic_tail_rows(records, "_id", n)
 
 
 # Analyses of the typed table ----------------------------------------------------
