@@ -72,13 +72,14 @@ def weekly_active_customers_approx(spark: SparkSession, tables_dir: str) -> Data
 
 
 def customer_360_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh a stored view through three rising cut-offs, ending at 2022-06-30."""
+    """Refresh a stored view at two rising cut-offs, 2022-06-14 and 2022-06-30: the
+    first run builds the view, the second merges the touched customers."""
     from tillstar.plans import customer_refresh
     from tillstar.sources.storage import new_run_dir
 
     _, conv, orders, cust, prod, dates = _chain(spark, tables_dir)
     root = new_run_dir(spark, "customer_360")
-    for as_of in (dt.date(2022, 5, 31), dt.date(2022, 6, 14), AS_OF):
+    for as_of in (dt.date(2022, 6, 14), AS_OF):
         customer_refresh.refresh(spark, root, conv, orders, cust, prod, dates, as_of)
     return customer_refresh.stored_view(spark, root)
 

@@ -55,11 +55,11 @@ def salary_column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe_columns(salary_ingest(spark, tables_dir), exact=True)
+    return describe_columns(salary_ingest(spark, tables_dir), exact=True, persist_input=True)
 
 
 def salary_column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe_columns(salary_ingest(spark, tables_dir), exact=False)
+    return describe_columns(salary_ingest(spark, tables_dir), exact=False, persist_input=True)
 
 
 def salary_by_sector_year(spark: SparkSession, tables_dir: str) -> DataFrame:

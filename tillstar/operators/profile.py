@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,7 +117,7 @@ def _count_only(df: DataFrame, columns: Sequence[str]) -> DataFrame | None:
 
 
 def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 10_000,
-                     rsd: float = 0.005) -> DataFrame:
+                     rsd: float = 0.005, persist_input: bool = False) -> DataFrame:
     """Per-column statistics: count for every column; for numbers mean, sample
     deviation (NULL below two values), min, quartiles by linear interpolation
     and max; for text distinct count, mode (ties to the smallest value) and its
@@ -125,7 +126,19 @@ def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 10_000,
     With ``exact=False`` quartiles come from ``percentile_approx`` and the
     distinct count from HyperLogLog++: one pass with bounded memory, for
     dashboards over very large loads.
+
+    The input feeds several aggregations.  ``persist_input`` keeps it on the
+    executors while the (small) profile is computed and stored, which pays
+    off when the input is expensive to derive (parsed JSON); for a plain
+    Parquet scan, re-reading the pruned columns is cheaper.
     """
+    if persist_input:
+        source = df.persist(StorageLevel.MEMORY_AND_DISK)
+        profile = describe_columns(source, exact, accuracy, rsd).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        profile.count()
+        source.unpersist()
+        return profile
     numeric, text, other = [], [], []
     for f in df.schema.fields:
         if isinstance(f.dataType, _NUMERIC):
