@@ -7,7 +7,8 @@ from compare import assert_same_rows, duckdb_rows
 
 CHAIN = ["conversion_sequence", "order_details", "conversion_first_orders",
          "weekly_customer_orders", "elapsed_weeks", "conversion_weeks", "customer_360",
-         "cohort_weekly_retention", "conversion_channel_revenue", "customer_lifetime_summary"]
+         "cohort_weekly_retention", "conversion_channel_revenue", "customer_lifetime_summary",
+         "conversion_channel_retention"]
 
 
 @pytest.mark.parametrize("name", CHAIN)

@@ -17,3 +17,10 @@ def test_till_query_matches_sql(spark, data_root, name, folder):
     tables = f"{data_root}/{folder}"
     df = getattr(jobs, name)(spark, tables)
     assert_same_rows(df, equivalent_sql(name), tables)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ticket_value_bands_match_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_same_rows(jobs.ticket_value_bands(spark, tables), equivalent_sql("ticket_value_bands"),
+                     tables)

@@ -58,6 +58,10 @@ def cohort_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.cohort_weekly_retention(customer_360(spark, tables_dir))
 
 
+def conversion_channel_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.conversion_channel_retention(customer_360(spark, tables_dir))
+
+
 def conversion_channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.conversion_channel_revenue(customer_360(spark, tables_dir))
 

@@ -18,6 +18,10 @@ def ticket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.ticket_totals(_lines(spark, tables_dir))
 
 
+def ticket_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.ticket_value_bands(_lines(spark, tables_dir))
+
+
 def article_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.article_month_summary(_lines(spark, tables_dir))
 

@@ -177,3 +177,25 @@ def heavy_hitter_articles(lines: DataFrame, share: float = 0.01) -> DataFrame:
     keep = (F.col("est_quantity").cast("decimal(38,0)") * F.lit(scale)
             >= total.cast("decimal(38,0)") * F.lit(part))
     return per_article.where(keep).select("article", "est_quantity")
+
+
+# Revenue bands in euros for ticket value reports: lower bounds, ascending.
+TICKET_VALUE_BANDS = [0, 5, 10, 20, 50, 100]
+
+
+def ticket_value_bands(lines: DataFrame, bands: list[int] | None = None) -> DataFrame:
+    """Tickets per month by revenue band (band = greatest lower bound not above the
+    ticket's revenue; negative or NULL revenue is its own band, NULL).
+
+    Built on :func:`ticket_totals`, so the only shuffle is the per-ticket
+    aggregation; the band is a column expression.
+    """
+    bounds = sorted(bands or TICKET_VALUE_BANDS)
+    totals = ticket_totals(lines)
+    band = F.lit(None).cast("int")
+    for b in bounds:
+        band = F.when(F.col("revenue") >= F.lit(b), F.lit(b)).otherwise(band)
+    return (totals.groupBy(F.year("sale_datetime").alias("sale_year"),
+                           F.month("sale_datetime").alias("sale_month"),
+                           band.alias("band_from"))
+            .agg(F.count("*").alias("tickets"), F.sum("revenue").alias("revenue")))
