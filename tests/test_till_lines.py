@@ -24,3 +24,10 @@ def test_ticket_value_bands_match_sql(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     assert_same_rows(jobs.ticket_value_bands(spark, tables), equivalent_sql("ticket_value_bands"),
                      tables)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_change_effect_matches_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_same_rows(jobs.article_price_change_effect(spark, tables),
+                     equivalent_sql("article_price_change_effect"), tables)

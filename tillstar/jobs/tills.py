@@ -22,6 +22,10 @@ def ticket_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.ticket_value_bands(_lines(spark, tables_dir))
 
 
+def article_price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.article_price_change_effect(_lines(spark, tables_dir))
+
+
 def article_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.article_month_summary(_lines(spark, tables_dir))
 

@@ -7,7 +7,7 @@ curates them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import hours_between, weekday_sunday0
@@ -199,3 +199,48 @@ def ticket_value_bands(lines: DataFrame, bands: list[int] | None = None) -> Data
                            F.month("sale_datetime").alias("sale_month"),
                            band.alias("band_from"))
             .agg(F.count("*").alias("tickets"), F.sum("revenue").alias("revenue")))
+
+
+def article_price_change_effect(lines: DataFrame, window_days: int = 28) -> DataFrame:
+    """Units sold per day in the ``window_days`` before and after each price change.
+
+    An article's price on a day is its most charged positive unit price that
+    day (ties to the higher price); a change is a selling day whose price
+    differs from the article's previous selling day.  Days without sales
+    count as zero units, so each side is total units / ``window_days``.
+
+    The day-level table has at most one row per article and calendar day, so
+    the per-article window over it and the article-keyed range join between
+    changes and days stay bounded however many lines an article has.
+    """
+    sold = lines.where(F.col("article").isNotNull() & (F.col("unit_price") > 0)
+                       & F.col("sale_date").isNotNull())
+    per_price = (sold.groupBy("article", "sale_date", "unit_price")
+                 .agg(F.count("*").alias("_lines")))
+    daily_price = (per_price.groupBy("article", "sale_date")
+                   .agg(F.max(F.struct("_lines", "unit_price")).getField("unit_price")
+                        .alias("price")))
+    previous = Window.partitionBy("article").orderBy("sale_date")
+    changes = (daily_price.withColumn("old_price", F.lag("price").over(previous))
+               .where(F.col("old_price") != F.col("price"))
+               .select("article", F.col("sale_date").alias("change_date"), "old_price",
+                       F.col("price").alias("new_price")))
+    units = (lines.where(F.col("article").isNotNull() & F.col("sale_date").isNotNull())
+             .groupBy(F.col("article").alias("_a"), F.col("sale_date").alias("_d"))
+             .agg(F.sum("quantity").alias("_units")))
+    span = F.datediff(F.col("_d"), F.col("change_date"))
+    near = changes.join(units, (F.col("article") == F.col("_a"))
+                        & (F.abs(span) <= window_days) & (span != 0))
+    before = F.sum(F.when(span < 0, F.col("_units"))).cast("double") / window_days
+    after = F.sum(F.when(span > 0, F.col("_units"))).cast("double") / window_days
+    effect = (near.groupBy("article", "change_date", "old_price", "new_price")
+              .agg(F.coalesce(before, F.lit(0.0)).alias("units_per_day_before"),
+                   F.coalesce(after, F.lit(0.0)).alias("units_per_day_after")))
+    result = changes.join(effect, ["article", "change_date", "old_price", "new_price"], "left")
+    return result.select(
+        "article", "change_date", "old_price", "new_price",
+        F.coalesce("units_per_day_before", F.lit(0.0)).alias("units_per_day_before"),
+        F.coalesce("units_per_day_after", F.lit(0.0)).alias("units_per_day_after"),
+        F.when(F.coalesce("units_per_day_before", F.lit(0.0)) != 0,
+               (F.coalesce("units_per_day_after", F.lit(0.0)) - F.col("units_per_day_before"))
+               / F.col("units_per_day_before") * 100.0).alias("units_change_pct"))
