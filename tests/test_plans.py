@@ -51,3 +51,14 @@ def test_weekly_view_expands_week_ranges_without_theta_join(spark, sf001):
     text = plan_text(customers.customer_360(spark, sf001))
     assert "Generate" in text
     assert "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("job", [bakery.nth_best_seller, bakery.monthly_top_articles,
+                                 bakery.best_weekday_per_week, bakery.article_peak_times,
+                                 bakery.monthly_lowest_articles,
+                                 salaries.top_earners_per_employer])
+def test_rank_filters_limit_each_group_before_the_shuffle(spark, sf001, job):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        job(spark, sf001).explain()
+    assert buf.getvalue().count("WindowGroupLimit") == 2
