@@ -58,10 +58,9 @@ REPORTS = ["article_price_range", "nth_best_seller", "monthly_top_articles", "la
 
 
 def bakery_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the ten sales reports over one read of the line table and store each as a table.
+    """Run the ten sales reports over the line table and store each as its own table.
 
-    The line table is read once per report (Parquet column pruning keeps
-    each read to the columns the report needs).  Each report lands in its own
+    Each report reads only the columns it needs (Parquet column pruning).  Each report lands in its own
     folder of a fresh run folder; the result lists report, row count and path,
     counted from the stored tables.
     """

@@ -51,14 +51,17 @@ def salary_tail_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, Spark type, non-NULL count and row count of each column of the typed salary table."""
     return column_info(salary_ingest(spark, tables_dir))
 
 
 def salary_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact per-column statistics of the typed salary table (counts, distinct values, mode, mean, deviation, quartiles)."""
     return describe_columns(salary_ingest(spark, tables_dir), exact=True, persist_input=True)
 
 
 def salary_column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-column statistics of the typed salary table with approximate quartiles and distinct counts."""
     return describe_columns(salary_ingest(spark, tables_dir), exact=False, persist_input=True)
 
 

@@ -20,10 +20,12 @@ def _as_stream_source(tables_dir: str, name: str) -> str:
 
 
 def sales_stream_article_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the till uploads into daily quantity and revenue per article, dropping lines over 48 hours late."""
     return article_daily.run_stream(spark, _as_stream_source(tables_dir, "bakery_lines"),
                                     new_run_dir(spark, "article_daily"), input_complete=True)
 
 
 def salary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every stored fetch into a salary table keyed by record id, newest fetch winning."""
     return upsert.run_stream(spark, _as_stream_source(tables_dir, "salary_pages"),
                              new_run_dir(spark, "salary_upsert"))

@@ -51,10 +51,12 @@ def sales_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, Spark type, non-NULL count and row count of every column of the ticket-line table."""
     return column_info(_lines(spark, tables_dir))
 
 
 def sales_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-column statistics of the ticket-line table (counts, distinct values, mode, mean, deviation, quartiles)."""
     return describe_columns(_lines(spark, tables_dir), exact=True)
 
 
@@ -79,6 +81,7 @@ def article_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sales_lines_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the uploaded till lines into a curated table of latest line versions, partitioned by sale month."""
     from tillstar.sinks.tables import merge_line_uploads
     from tillstar.sources.storage import new_run_dir
 
