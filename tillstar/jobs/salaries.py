@@ -66,7 +66,7 @@ def salary_column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def salary_by_sector_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.salary_by_sector_year(salary_ingest(spark, tables_dir))
+    return plan.salary_by_sector_year(salary_ingest(spark, tables_dir), persist_input=True)
 
 
 def top_earners_per_employer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.sources.storage import shared_root
+
 
 def baskets(lines: DataFrame, basket_col: str = "ticket_number",
             item_col: str = "article") -> DataFrame:
@@ -62,13 +64,14 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float,
     fp = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / n, minConfidence=1.0,
                   numPartitions=parallelism)
     model = fp.fit(basket_df)
-    # The mined itemsets are read more than once by callers; materialise them
-    # once on the executors instead of mining again per read.
+    # The mined itemsets are read more than once by callers; store them once
+    # (a checkpoint in the shared folder) instead of mining again per read,
+    # without holding executor memory after the fit.
+    shared_root(basket_df.sparkSession)
     itemsets = (model.freqItemsets
                 .where(F.col("freq") >= threshold)
                 .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    itemsets.count()
+                .checkpoint(eager=True))
     basket_df.unpersist()
     return itemsets, n
 

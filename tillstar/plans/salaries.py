@@ -12,6 +12,7 @@ whole flow is one narrow, shuffle-free stage per page partition:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from tillstar.functions.text import lower_key
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.ranking import top_ranked
 from tillstar.operators.variants import name_variants
+from tillstar.sources.storage import shared_root
 from tillstar.sources.api_pages import RECORD_COLUMNS, TEXT_COLUMNS, current_pages, explode_records
 
 MAX_TEXT = 255
@@ -151,12 +153,20 @@ def tail_rows(records: DataFrame, n: int = 5) -> DataFrame:
 
 # Analyses of the typed table ----------------------------------------------------
 
-def salary_by_sector_year(salaries: DataFrame) -> DataFrame:
+def salary_by_sector_year(salaries: DataFrame, persist_input: bool = False) -> DataFrame:
     """Headcount, mean and exact median salary, and total benefits per sector and year.
 
     The median comes from a distributed selection (no group is held in one
-    buffer); NULL sectors and years are groups of their own.
+    buffer); NULL sectors and years are groups of their own.  With
+    ``persist_input`` the input (read by both the sums and the selection) is
+    kept on the executors while the small result is computed and checkpointed.
     """
+    if persist_input:
+        source = salaries.persist(StorageLevel.MEMORY_AND_DISK)
+        shared_root(salaries.sparkSession)
+        result = salary_by_sector_year(source).checkpoint(eager=True)
+        source.unpersist()
+        return result
     stats = (salaries.groupBy("Sector", "Year")
              .agg(F.count("*").alias("records"),
                   F.count("Salary").alias("salary_count"),
