@@ -61,3 +61,9 @@ def test_restart_fetches_only_missing_pages(spark, scratch):
     counts = {r.page_offset: r["count"] for r in full.groupBy("page_offset").count().collect()}
     assert counts == {0: 1, 2: 1, 4: 1}
     assert flatten_records(full).where(F.col("_id").isNotNull()).count() == 5
+
+
+def test_start_offset_skips_earlier_rows(spark, scratch):
+    _record_pages(scratch)
+    pages = read_paged_api(spark, scratch, "res", page_size=2, offset=2, fetcher=FETCHER)
+    assert sorted(r.page_offset for r in pages.collect()) == [2, 4]

@@ -22,7 +22,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.sources.storage import shared_root
+from tillstar.sources.storage import store_and_read
 
 
 def baskets(lines: DataFrame, basket_col: str = "ticket_number",
@@ -65,13 +65,12 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float,
                   numPartitions=parallelism)
     model = fp.fit(basket_df)
     # The mined itemsets are read more than once by callers; store them once
-    # (a checkpoint in the shared folder) instead of mining again per read,
-    # without holding executor memory after the fit.
-    shared_root(basket_df.sparkSession)
-    itemsets = (model.freqItemsets
-                .where(F.col("freq") >= threshold)
-                .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
-                .checkpoint(eager=True))
+    # in the shared folder instead of mining again per read, without holding
+    # executor memory after the fit.
+    itemsets = store_and_read(
+        model.freqItemsets.where(F.col("freq") >= threshold)
+        .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint")),
+        "frequent_itemsets")
     basket_df.unpersist()
     return itemsets, n
 

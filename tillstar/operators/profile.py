@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.sizing import broadcast_if_small
-from tillstar.sources.storage import shared_root
+from tillstar.sources.storage import store_and_read
 
 PROFILE_COLUMNS = ["column_name", "count", "unique", "top", "freq", "mean", "std", "min",
                    "p25", "p50", "p75", "max"]
@@ -129,14 +129,13 @@ def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 10_000,
     dashboards over very large loads.
 
     The input feeds several aggregations.  ``persist_input`` keeps it on the
-    executors while the (small) profile is computed and checkpointed, which pays
+    executors while the (small) profile is computed and stored, which pays
     off when the input is expensive to derive (parsed JSON); for a plain
     Parquet scan, re-reading the pruned columns is cheaper.
     """
     if persist_input:
         source = df.persist(StorageLevel.MEMORY_AND_DISK)
-        shared_root(df.sparkSession)
-        profile = describe_columns(source, exact, accuracy, rsd).checkpoint(eager=True)
+        profile = store_and_read(describe_columns(source, exact, accuracy, rsd), "profile")
         source.unpersist()
         return profile
     numeric, text, other = [], [], []

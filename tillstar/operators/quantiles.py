@@ -12,8 +12,8 @@ default of pandas and of Spark's ``percentile``).
 
 No step holds a whole group: sorting spills, and a hot group is spread over
 as many range partitions as its values need.  The range-partitioned counts
-are checkpointed, because range bounds come from sampling and every branch
-of the computation must agree on them.
+are written once to the shared folder, because range bounds come from
+sampling and every branch of the computation must agree on them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.sources.storage import shared_root
+from tillstar.sources.storage import store_and_read
 
 
 def exact_quantiles(df: DataFrame, value: str, group_cols: Sequence[str],
@@ -41,10 +41,8 @@ def exact_quantiles(df: DataFrame, value: str, group_cols: Sequence[str],
     ranged = (counted.repartitionByRange(n_parts, *groups, "_v")
               .withColumn("_pid", F.spark_partition_id()))
     # Range bounds come from sampling, so every read of ``ranged`` must see the
-    # same partition ids: store it once (a reliable checkpoint in the shared
-    # folder, which also survives lost executors).
-    shared_root(spark)
-    ranged = ranged.checkpoint(eager=True)
+    # same partition ids: store it once in the shared folder and read it back.
+    ranged = store_and_read(ranged, "quantile_ranks")
     within = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_run", F.sum("_c").over(within))

@@ -24,7 +24,7 @@ from tillstar.functions.text import lower_key
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.ranking import top_ranked
 from tillstar.operators.variants import name_variants
-from tillstar.sources.storage import shared_root
+from tillstar.sources.storage import store_and_read
 from tillstar.sources.api_pages import RECORD_COLUMNS, TEXT_COLUMNS, current_pages, explode_records
 
 MAX_TEXT = 255
@@ -159,12 +159,11 @@ def salary_by_sector_year(salaries: DataFrame, persist_input: bool = False) -> D
     The median comes from a distributed selection (no group is held in one
     buffer); NULL sectors and years are groups of their own.  With
     ``persist_input`` the input (read by both the sums and the selection) is
-    kept on the executors while the small result is computed and checkpointed.
+    kept on the executors while the small result is computed and stored.
     """
     if persist_input:
         source = salaries.persist(StorageLevel.MEMORY_AND_DISK)
-        shared_root(salaries.sparkSession)
-        result = salary_by_sector_year(source).checkpoint(eager=True)
+        result = store_and_read(salary_by_sector_year(source), "salary_by_sector_year")
         source.unpersist()
         return result
     stats = (salaries.groupBy("Sector", "Year")

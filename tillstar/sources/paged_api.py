@@ -15,8 +15,9 @@ job if it never succeeds.  Offsets listed in ``skip_offsets`` (pages already
 stored by an earlier run) are not fetched again.
 
 Options: ``url`` (endpoint), ``resource_id``, ``page_size`` (default 2000),
-``max_rows``, ``skip_offsets`` (comma-separated), ``pages_per_partition``
-(default 4), ``retries`` (default 4), ``timeout`` seconds (default 30),
+``offset`` (first row to read, default 0), ``max_rows``, ``skip_offsets``
+(comma-separated), ``pages_per_partition`` (default 4), ``retries``
+(default 4), ``timeout`` seconds (default 30),
 ``fetcher`` (``module:function`` taking ``(url, params, timeout)`` and
 returning ``(status, text)``; default: HTTP GET).
 """
@@ -90,6 +91,7 @@ class _Settings:
         self.url = options["url"]
         self.resource_id = options.get("resource_id", "")
         self.page_size = int(options.get("page_size", 2000))
+        self.start = int(options.get("offset", 0))
         self.max_rows = int(options["max_rows"]) if options.get("max_rows") else None
         skip = options.get("skip_offsets", "")
         self.skip = {int(x) for x in skip.split(",") if x.strip()}
@@ -120,18 +122,19 @@ class PagedApiReader(DataSourceReader):
         self.settings = _Settings(options)
 
     def _row_count(self) -> int:
+        """Rows from the start offset to the end of the data."""
         s = self.settings
         if s.max_rows is not None:
             return s.max_rows
-        _, text, records = s.fetch(0)
+        _, text, records = s.fetch(s.start)
         total = ((json.loads(text).get("result") or {}).get("total"))
         if isinstance(total, int):
-            return total
+            return max(0, total - s.start)
         if len(records) < s.page_size:
             return len(records)
 
         def full(page: int) -> bool:
-            return len(s.fetch(page * s.page_size)[2]) == s.page_size
+            return len(s.fetch(s.start + page * s.page_size)[2]) == s.page_size
 
         lo, hi = 0, 1          # page lo is full; find the first page that is not
         while full(hi):
@@ -139,12 +142,13 @@ class PagedApiReader(DataSourceReader):
         while hi - lo > 1:
             mid = (lo + hi) // 2
             lo, hi = (mid, hi) if full(mid) else (lo, mid)
-        return hi * s.page_size + len(s.fetch(hi * s.page_size)[2])
+        return hi * s.page_size + len(s.fetch(s.start + hi * s.page_size)[2])
 
     def partitions(self):
         s = self.settings
         rows = self._row_count()
-        offsets = [o for o in range(0, max(rows, 1), s.page_size) if o not in s.skip]
+        offsets = [o for o in range(s.start, s.start + max(rows, 1), s.page_size)
+                   if o not in s.skip]
         step = max(1, s.pages_per_partition)
         return [PageRange(offsets[i:i + step]) for i in range(0, len(offsets), step)] or \
             [PageRange([])]
@@ -171,11 +175,16 @@ class PagedApiDataSource(DataSource):
 
 
 def read_paged_api(spark: SparkSession, url: str, resource_id: str, page_size: int = 2000,
-                   max_rows: int | None = None, skip_offsets=(), **options) -> DataFrame:
-    """Fetch the pages of one resource in parallel as stored-fetch rows."""
+                   offset: int = 0, max_rows: int | None = None, skip_offsets=(),
+                   **options) -> DataFrame:
+    """Fetch the pages of one resource in parallel as stored-fetch rows.
+
+    ``max_rows=2000`` with the defaults reads exactly the first page.
+    """
     spark.dataSource.register(PagedApiDataSource)
     reader = (spark.read.format("paged_json_api").option("url", url)
               .option("resource_id", resource_id).option("page_size", page_size)
+              .option("offset", offset)
               .option("skip_offsets", ",".join(str(o) for o in skip_offsets)))
     if max_rows is not None:
         reader = reader.option("max_rows", max_rows)

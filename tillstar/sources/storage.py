@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,3 +30,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never overwrite each other."""
     return f"{shared_root(spark)}/tillstar/{job}/{uuid.uuid4().hex}"
+
+
+def store_and_read(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    Cuts the lineage in one pass (an eager checkpoint would compute ``df`` twice:
+    once to count it, once to save it), survives lost executors, and fixes the
+    values of anything computed from sampling or partition ids.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
