@@ -41,3 +41,16 @@ def test_salary_upsert_is_idempotent(spark, data_root, scratch):
     once = salary_upsert.merge(None, salary_upsert.versioned_records(pages))
     twice = salary_upsert.merge(once, salary_upsert.versioned_records(pages))
     assert normalise(once.collect()) == normalise(twice.collect())
+
+
+def test_salary_upsert_stream_resumes_without_loss(spark, data_root, scratch):
+    pages = read_table(spark, f"{data_root}/sf0.01", "salary_pages")
+    fetches = os.path.join(scratch, "fetches")
+    cut = pages.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    pages.where(F.col("fetched_at") < cut).coalesce(1).write.parquet(os.path.join(fetches, "a"))
+    state = os.path.join(scratch, "state")
+    salary_upsert.run_stream(spark, fetches + "/*", state)
+    pages.where(F.col("fetched_at") >= cut).coalesce(1).write.parquet(os.path.join(fetches, "b"))
+    resumed = salary_upsert.run_stream(spark, fetches + "/*", state)
+    expected = salary_upsert.merge(None, salary_upsert.versioned_records(pages)).drop("_order")
+    assert normalise(resumed.collect()) == normalise(expected.collect())
