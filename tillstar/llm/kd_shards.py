@@ -114,7 +114,7 @@ def grow(rows: DataFrame, shards: int) -> list[DataFrame]:
     for _ in range((shards - 1).bit_length()):
         cuts, spreads = _cuts(rows, spreads)
         levels.append(cuts)
-        rows = _descend(rows, cuts)
+        rows = store_and_read(_descend(rows, cuts), "kd-parts")
     return levels
 
 

@@ -30,7 +30,7 @@ from tillstar.llm.id_coder import frequencies, pack, unpack
 from tillstar.sources.storage import new_run_dir, store_and_read
 
 SECTION = 1 << 24
-_HEAD = struct.Struct("<4sIIQ")
+_HEAD = "<4sIIQ"
 _BLOCK = np.dtype([("ids", "<u4"), ("checksum", "<u4"), ("bytes", "<u4")])
 
 
@@ -81,7 +81,7 @@ def _write_section(out, doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray) -
     keys = np.array(doc_ids.fill_null(0), np.int64)
     head = zlib.compress(b"".join([known.tobytes(), keys.astype("<i8").tobytes(), sizes.astype("<i8").tobytes(),
                                    shares.astype("<u4").tobytes(), table.tobytes()]))
-    out.write(_HEAD.pack(b"TIDS", len(sizes), len(table), len(head)))
+    out.write(struct.pack(_HEAD, b"TIDS", len(sizes), len(table), len(head)))
     out.write(head)
     for _, _, coded in blocks:
         out.write(coded)
@@ -90,8 +90,8 @@ def _write_section(out, doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray) -
 def read_sections(path: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Document ids, numbers of token ids and the joined token ids of each section of a file."""
     with open_file(path) as source:
-        while start := source.read(_HEAD.size):
-            magic, documents, blocks, size = _HEAD.unpack(start)
+        while start := source.read(struct.calcsize(_HEAD)):
+            magic, documents, blocks, size = struct.unpack(_HEAD, start)
             if magic != b"TIDS":
                 raise ValueError(f"{path} is not a token file")
             head = zlib.decompress(source.read(size))
