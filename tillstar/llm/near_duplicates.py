@@ -7,13 +7,16 @@ bands, and documents that share a band are candidates.  A Jaccard estimate,
 corrected for registers that agree by chance, discards hopeless candidates, and
 the rest are confirmed on their full shingle sets.
 
-No pairs are formed inside a group: documents with equal shingle sets are
-represented by one of them, and within a band every document is first compared
-with a single leader.  Only documents that this leaves outside their leader's
-component are then compared with the band's other components.
+No pairs are formed inside a group.  Documents with equal shingle sets are
+represented by one of them.  In rounds, each band picks one document at random
+and compares it with those of the band that aren't connected to it yet, until a
+round finds no link.  What then remains apart in bands of up to 64 documents is
+compared pair by pair.  The work thus grows with the number of documents, not
+with the square of a group.
 
 Two sets with similarity ``s`` share one of the 25 bands with probability
-``1 - (1 - s**5)**25``: 0.99995 at 0.8 and more above it.
+``1 - (1 - s**5)**25``: 0.99995 at 0.8 and more above it.  In larger bands a link
+can be missed only if neither end was ever picked and no other link connects them.
 
 Defined cases: a NULL or blank text has an empty set, links with nothing and is
 kept; a text shorter than a shingle is one shingle; a row without ``doc_id``
@@ -38,6 +41,7 @@ from tillstar.sources.storage import store_and_read
 BUCKET_BITS = 7
 MANTISSA_BITS = 10
 BAND_WIDTH = 5
+SMALL_BAND = 64
 
 _BUCKETS = 1 << BUCKET_BITS
 _SKETCH = ("doc_id long, n_shingles long, digest binary, registers binary, "
@@ -157,6 +161,32 @@ def _links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, width: i
     return store_and_read(confirmed, "near-links")
 
 
+def _placed(members: DataFrame, found: DataFrame | None) -> DataFrame:
+    """The members of all bands with the component that each is in so far; only bands with several."""
+    if found is None:
+        return members.withColumn("part", F.col("doc_id"))
+    placed = members.join(found.select(F.col("id").alias("doc_id"), "component_id"), "doc_id", "left").withColumn(
+        "part", F.coalesce("component_id", "doc_id")).drop("component_id")
+    several = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most"))
+    return store_and_read(placed.join(several.filter("least != most").select("band"), "band"), "near-placed")
+
+
+def _with_leader(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of a random document of each band and those not connected to it."""
+    leader = placed.groupBy("band").agg(F.min(F.struct(
+        F.xxhash64("band", "doc_id", F.lit(turn)), F.col("doc_id").alias("a"), F.col("part").alias("own"))).alias("leader"))
+    return (placed.join(leader.select("band", "leader.a", "leader.own"), "band").filter("part != own")
+            .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
+
+
+def _across(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of a band that aren't connected yet and don't differ too much in size."""
+    one, other = (placed.select("band", F.col("doc_id").alias(x), F.col("part").alias(f"part_{x}"),
+                                F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
+    return (one.join(other, "band").filter("a < b AND part_a != part_b")
+            .filter(F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")).select("a", "b").distinct())
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
@@ -174,24 +204,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                             "doc_id").filter("digest = own").drop("own")
 
     banded = leaders.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    members = store_and_read(banded.join(shared.drop("n"), "band"), "near-bands")
-    pairs = members.filter("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-    links = _links(pairs.distinct(), leaders, documents, shingle_words, percent)
-    found = connected_components(links, "a", "b")
-
-    # Members that their leader's component doesn't hold meet all other components of the band.
-    placed = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "band", "leader", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("part"))
-    led = placed.filter("doc_id = leader").select("band", F.col("part").alias("leading"))
-    apart = placed.join(led, "band").filter("part != leading").drop("leading")
-    other = placed.filter("doc_id != leader").select(
-        "band", F.col("doc_id").alias("b"), F.col("part").alias("part_b"), F.col("n_shingles").alias("n_b"))
-    crossing = (apart.withColumnsRenamed({"doc_id": "a", "n_shingles": "n_a"}).join(other, "band")
-                .filter("part != part_b").filter(F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"))
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _links(crossing, leaders, documents, shingle_words, percent)
-    found = connected_components(links.union(more), "a", "b").withColumnRenamed("id", "first_id")
+    shared = banded.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    members = store_and_read(banded.join(shared, "band"), "near-bands")
+    links, found, turn = None, None, 0
+    while True:
+        placed = _placed(members, found)
+        pairs = _with_leader(placed, turn)
+        new = _links(pairs, leaders, documents, shingle_words, percent)
+        if new.isEmpty():
+            break
+        links = new if links is None else links.union(new)
+        found, turn = connected_components(links, "a", "b"), turn + 1
+    rest = _links(_across(placed.filter(F.col("members") <= SMALL_BAND), percent), leaders, documents,
+                  shingle_words, percent)
+    found = connected_components(rest if links is None else links.union(rest), "a", "b")
+    found = found.withColumnRenamed("id", "first_id")
 
     return (sketches.select("doc_id", "n_shingles", "digest").join(firsts, "digest", "left")
             .join(found, "first_id", "left")
