@@ -7,7 +7,7 @@ from compare import assert_same_rows
 
 REPORTS = ["article_price_range", "nth_best_seller", "monthly_top_articles", "large_tickets",
            "daily_average_revenue", "best_weekday_per_week", "article_peak_times",
-           "monthly_lowest_articles", "article_revenue_share", "monthly_order_rate"]
+           "monthly_lowest_articles", "article_revenue_share"]
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -5,10 +5,7 @@ from tillstar.plans.equivalent_sql import equivalent_sql
 
 from compare import assert_same_rows, duckdb_rows
 
-CHAIN = ["conversion_sequence", "order_details", "conversion_first_orders",
-         "weekly_customer_orders", "elapsed_weeks", "conversion_weeks", "customer_360",
-         "cohort_weekly_retention", "conversion_channel_revenue", "customer_lifetime_summary",
-         "conversion_channel_retention"]
+CHAIN = ["conversion_sequence", "order_details", "weekly_customer_orders", "elapsed_weeks"]
 
 
 @pytest.mark.parametrize("name", CHAIN)

@@ -1,10 +1,12 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillstar.plans.salaries import salary_ingest
 from tillstar.sources.api_pages import flatten_records
+from tillstar.sources import paged_api
 from tillstar.sources.paged_api import fetch_into_store, read_paged_api
 
 FETCHER = "tillstar.sources.paged_api:directory_fetcher"
@@ -67,3 +69,48 @@ def test_start_offset_skips_earlier_rows(spark, scratch):
     _record_pages(scratch)
     pages = read_paged_api(spark, scratch, "res", page_size=2, offset=2, fetcher=FETCHER)
     assert sorted(r.page_offset for r in pages.collect()) == [2, 4]
+
+
+def _reader(monkeypatch, fetch, **options):
+    monkeypatch.setattr(paged_api, "_load_fetcher", lambda name: fetch)
+    monkeypatch.setattr(paged_api.time, "sleep", lambda seconds: None)
+    return paged_api.PagedApiReader({"url": "u", "resource_id": "r", **options})
+
+
+def _rows(reader):
+    return [r for part in reader.partitions() for page in reader.read(part)
+            for r in json.loads(page[-1])["result"]["records"]]
+
+
+def _server(rows, most, total=None):
+    """A made-up API of numbered rows that never returns more than ``most`` at once."""
+    def fetch(url, params, timeout):
+        records = list(range(rows))[params["offset"]:params["offset"] + min(params["limit"], most)]
+        return 200, json.dumps({"success": True, "result": {"records": records, "total": total}})
+    return fetch
+
+
+@pytest.mark.parametrize("total", [None, 10])
+def test_a_server_that_caps_its_pages_loses_no_rows(monkeypatch, total):
+    reader = _reader(monkeypatch, _server(10, 3, total), page_size="5", pages_per_partition="1")
+    assert _rows(reader) == list(range(10))
+
+
+def test_max_rows_bounds_the_last_page(monkeypatch):
+    assert _rows(_reader(monkeypatch, _server(10, 9), page_size="2", max_rows="3")) == [0, 1, 2]
+
+
+def test_a_bad_page_is_tried_again(monkeypatch):
+    good, calls = _server(3, 9, 3), []
+
+    def flaky(url, params, timeout):
+        calls.append(params["offset"])
+        return (503, "busy") if len(calls) % 2 else good(url, params, timeout)
+
+    assert _rows(_reader(monkeypatch, flaky, page_size="2")) == [0, 1, 2]
+
+
+def test_a_page_that_stays_bad_fails(monkeypatch):
+    reader = _reader(monkeypatch, lambda *request: (503, "busy"), max_rows="4", retries="2")
+    with pytest.raises(RuntimeError, match="stayed bad after 3 attempts"):
+        _rows(reader)

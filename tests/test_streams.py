@@ -34,6 +34,8 @@ def test_article_daily_stream_in_many_batches_and_restart(spark, data_root, scra
     resumed = article_daily.run_stream(spark, uploads + "/*", state)
     expected = article_daily.article_daily(lines)
     assert normalise(resumed.collect()) == normalise(expected.collect())
+    again = article_daily.run_stream(spark, uploads + "/*", state)
+    assert normalise(again.collect()) == normalise(expected.collect())
 
 
 def test_salary_upsert_is_idempotent(spark, data_root, scratch):

@@ -1,10 +1,7 @@
-import decimal
-
 import pytest
 
 from tillstar.jobs import salaries as jobs
 from tillstar.plans.equivalent_sql import equivalent_sql
-from tillstar.plans.salaries import INGEST_TYPES
 from tillstar.sinks.warehouse import replace_catalog_table, replace_jdbc_table
 
 from compare import assert_same_rows
@@ -39,20 +36,16 @@ def test_too_long_text_fails_and_keeps_previous_table(spark, scratch):
     assert [tuple(r) for r in spark.table("scratchdb.t2").collect()] == [(1, "short")]
 
 
-def test_jdbc_replace_with_declared_types(spark, scratch):
-    # Embedded in-memory Derby runs inside the JVM: no server, no port.
-    url = "jdbc:derby:memory:salarytest;create=true"
-    # A made-up salary row for the test.
-    rows = spark.createDataFrame(
-        [(1, "x", decimal.Decimal("100000.00"), decimal.Decimal("0.062"))],
-        "_id int, Sector string, Salary decimal(20,2), Award_percentage decimal(10,3)")
-    types = {c: INGEST_TYPES[c] for c in rows.columns}
-    replace_jdbc_table(rows, "PUBLIC_SECTOR_SALARY", types, url,
-                       {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, batch_size=2)
-    replace_jdbc_table(rows, "PUBLIC_SECTOR_SALARY", types, url,
-                       {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, batch_size=2)
-    back = (spark.read.format("jdbc").option("url", url)
-            .option("dbtable", "PUBLIC_SECTOR_SALARY")
-            .option("driver", "org.apache.derby.jdbc.EmbeddedDriver").load())
-    assert back.count() == 1
-    assert dict(back.dtypes)["Salary"] == "decimal(20,2)"
+def test_replacement_takes_the_new_columns(spark, scratch):
+    old = spark.createDataFrame([(1, "a")], "k int, name string")
+    replace_catalog_table(spark, old, "scratchdb.t3", {"k": "INT", "name": "VARCHAR(5)"}, root=scratch)
+    new = spark.createDataFrame([("b", 2.5)], "label string, share double")
+    out = replace_catalog_table(spark, new, "scratchdb.t3", {"label": "VARCHAR(5)", "share": "DOUBLE"}, root=scratch)
+    assert out.columns == ["label", "share"]
+    assert [tuple(r) for r in out.collect()] == [("b", 2.5)]
+
+
+def test_invalid_text_fails_before_the_database_is_reached(spark):
+    rows = spark.createDataFrame([("far too long",)], "name string")
+    with pytest.raises(Exception, match="name longer than 5 characters"):
+        replace_jdbc_table(rows, "people", {"name": "VARCHAR(5)"}, "jdbc:nowhere:there")

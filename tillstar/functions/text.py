@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 _WS = r"[\s\p{Z}\u0085]+"
 
 
+def trim_spaces(text: Column) -> Column:
+    """Remove surrounding white space of any kind, not only blanks."""
+    return F.regexp_replace(text, rf"^{_WS}|{_WS}$", "")
+
+
 def squash_spaces(text: Column | str) -> Column:
     """Trim surrounding white space and make each inner run a single space."""
     text = F.col(text) if isinstance(text, str) else text
@@ -24,9 +29,3 @@ def upper_key(text: Column | str) -> Column:
 def lower_key(text: Column | str) -> Column:
     """Lower-case variant of :func:`upper_key`."""
     return F.lower(squash_spaces(text))
-
-
-def strip_chars(text: Column | str, chars: str) -> Column:
-    """Remove every occurrence of each character in ``chars`` (literal, not a pattern)."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.translate(text, chars, "")

@@ -22,7 +22,7 @@ def _as_stream_source(tables_dir: str, name: str) -> str:
 def sales_stream_article_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the till uploads into daily quantity and revenue per article, dropping lines over 48 hours late."""
     return article_daily.run_stream(spark, _as_stream_source(tables_dir, "bakery_lines"),
-                                    new_run_dir(spark, "article_daily"), input_complete=True)
+                                    new_run_dir(spark, "article_daily"))
 
 
 def salary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

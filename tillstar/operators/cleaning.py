@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import rint_places
+from tillstar.functions.text import trim_spaces
 
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 INTEGRAL_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
@@ -30,7 +31,7 @@ def strip_characters(df: DataFrame, columns: Iterable[str], chars: str = "$,") -
 def malformed(text: Column, dtype: str) -> Column:
     """Non-blank text that does not read as a number of ``dtype``'s kind."""
     pattern = INTEGRAL_PATTERN if dtype.lower() in _INTEGRAL_TYPES else DECIMAL_PATTERN
-    t = F.trim(text)
+    t = trim_spaces(text)
     return t.isNotNull() & (t != "") & ~t.rlike(pattern)
 
 
@@ -39,7 +40,7 @@ def parse_number(text: Column, dtype: str) -> Column:
 
     Integral types accept ``2022`` and ``2022.0`` but not ``2022.5``.
     """
-    t = F.trim(text)
+    t = trim_spaces(text)
     if dtype.lower() in _INTEGRAL_TYPES:
         return F.when(t.rlike(INTEGRAL_PATTERN),
                       t.try_cast("decimal(38,10)").try_cast(dtype))

@@ -20,7 +20,7 @@ from tillstar.functions.money import rint_places
 from tillstar.operators.cleaning import (DECIMAL_PATTERN, INTEGRAL_PATTERN, add_percentage,
                                         cast_numeric, parse_number, strip_characters)
 from tillstar.operators.cleaning import tail_rows as generic_tail_rows
-from tillstar.functions.text import lower_key
+from tillstar.functions.text import lower_key, trim_spaces
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.operators.ranking import top_ranked
 from tillstar.operators.variants import name_variants
@@ -40,7 +40,7 @@ INGEST_TYPES = {"_id": "INT", "Sector": "VARCHAR(255)", "Last_Name": "VARCHAR(25
 
 def _amount_text(col: str) -> Column:
     """Amount text with currency marks removed and surrounding white space ignored."""
-    return F.trim(F.translate(F.col(col), "$,", ""))
+    return trim_spaces(F.translate(F.col(col), "$,", ""))
 
 
 def _decimal_ok(text: Column) -> Column:
@@ -96,7 +96,7 @@ def clean_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     salary = parse_amount_text("Salary")
     benefits = parse_amount_text("Benefits")
     award = F.when(salary != 0, benefits.cast("double") / salary.cast("double") * F.lit(100.0))
-    return (records.where(F.col("_id").isNotNull() & _text_fits())
+    return (records.where(F.col("_id").try_cast("int").isNotNull() & _text_fits())
             .select(*keep, F.col("_id").try_cast("int").alias("_id"), "Sector", "Last_Name",
                     "First_Name", salary.alias("Salary"), benefits.alias("Benefits"),
                     "Employer", "Job_title", parse_year("Year").alias("Year"),
@@ -129,13 +129,13 @@ def record_quarantine(records: DataFrame) -> DataFrame:
     """
     too_long = ~_text_fits()
     salary, benefits = _amount_text("Salary"), _amount_text("Benefits")
-    year = F.trim(F.col("Year"))
+    year = trim_spaces(F.col("Year"))
     def check(reason: str, value: Column, failed: Column) -> Column:
         return F.struct(F.lit(reason).alias("reason"), value.cast("string").alias("value"),
                         failed.alias("failed"))
 
     checks = F.array(
-        check("missing_id", F.lit(None), F.col("_id").isNull()),
+        check("missing_id", F.col("_id"), F.col("_id").try_cast("int").isNull()),
         check("text_too_long", F.lit(None), too_long),
         check("malformed_salary", F.col("Salary"), _malformed(salary, _decimal_ok(salary))),
         check("malformed_benefits", F.col("Benefits"),
@@ -169,9 +169,9 @@ def salary_by_sector_year(salaries: DataFrame, persist_input: bool = False) -> D
     stats = (salaries.groupBy("Sector", "Year")
              .agg(F.count("*").alias("records"),
                   F.count("Salary").alias("salary_count"),
-                  F.avg("Salary").cast("double").alias("mean_salary"),
+                  F.avg(F.col("Salary").cast("double")).alias("mean_salary"),
                   F.sum("Benefits").alias("total_benefits"),
-                  F.avg("Award_percentage").cast("double").alias("mean_award_percentage")))
+                  F.avg(F.col("Award_percentage").cast("double")).alias("mean_award_percentage")))
     medians = exact_quantiles(salaries, "Salary", ["Sector", "Year"], [0.5]).select(
         F.col("Sector").alias("_s"), F.col("Year").alias("_y"),
         F.col("value").alias("median_salary"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import hours_between, weekday_sunday0
 from tillstar.functions.money import line_revenue
-from tillstar.functions.text import upper_key
+from tillstar.functions.text import trim_spaces, upper_key
 from tillstar.operators.variants import name_variants
 
 LINE_COLUMNS = ["ticket_number", "line_no", "sale_datetime", "sale_date", "article",
@@ -87,7 +87,7 @@ def line_checks(lines: DataFrame) -> DataFrame:
     rows with ``sequence``.  Grouping is partial map-side, so many copies of
     one line ship as one row per task.
     """
-    blank_article = F.col("article").isNull() | (F.trim(F.col("article")) == "")
+    blank_article = F.col("article").isNull() | (trim_spaces(F.col("article")) == "")
     mismatch = (F.col("sale_date").isNull()
                 | (F.col("sale_date") != F.to_date("sale_datetime")))
     checks = F.array(
@@ -112,7 +112,7 @@ def line_checks(lines: DataFrame) -> DataFrame:
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Lines without missing values or a date mismatch (replays are left to the merge)."""
-    ok = (F.col("article").isNotNull() & (F.trim(F.col("article")) != "")
+    ok = (F.col("article").isNotNull() & (trim_spaces(F.col("article")) != "")
           & F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
           & F.col("sale_date").isNotNull()
           & (F.col("sale_date") == F.to_date("sale_datetime")))

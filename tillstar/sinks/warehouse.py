@@ -3,13 +3,12 @@
 Two targets:
 
 * the Spark catalog (default): the validated rows are first written in full
-  to a fresh folder; only then is the table created on, or re-pointed to,
-  that folder with one catalog call.  A failed write leaves the previous
-  table untouched, and readers never see a partial table.
+  to a fresh folder; only then is the table dropped and created anew on that
+  folder, with the new columns.  A failed write leaves the previous table
+  untouched, and readers never see a partial table.
 * a JDBC database (``jdbc`` options): Spark writes each partition over its
   own connection in batches of ``batchsize`` rows, creating the table with
-  ``createTableColumnTypes``.  Rows go to a staging table first; see
-  :func:`replace_jdbc_table`.
+  ``createTableColumnTypes``; see :func:`replace_jdbc_table`.
 
 No index column is ever written: the frame's columns are the table's columns.
 """
@@ -21,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.sources.storage import shared_root
+from tillstar.sources.storage import shared_root, store_and_read
 
 
 def _ddl(column_types: dict[str, str]) -> str:
@@ -58,11 +57,8 @@ def replace_catalog_table(spark: SparkSession, df: DataFrame, table: str,
     validated(df, column_types).write.mode("errorifexists").parquet(path)
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(f"CREATE TABLE {table} ({_ddl(column_types)}) USING parquet LOCATION '{path}'")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({_ddl(column_types)}) USING parquet LOCATION '{path}'")
     return spark.table(table)
 
 
@@ -71,13 +67,13 @@ def replace_jdbc_table(df: DataFrame, table: str, column_types: dict[str, str],
                        batch_size: int = 1000, num_partitions: int | None = None) -> None:
     """Drop and recreate ``table`` over JDBC with declared column types, inserting in batches.
 
-    The rows are cast and length-checked before the first statement is sent,
-    so invalid text fails the job before the old table is dropped.  Spark's
+    The rows are cast, length-checked and stored before the database is
+    reached, so invalid text fails the job while the old table still stands.  Spark's
     JDBC writer commits per partition; callers that need all-or-nothing
     replacement on the database side should write to a staging name and
     rename it there.
     """
-    out = validated(df, column_types)
+    out = store_and_read(validated(df, column_types), "jdbc-rows")
     if num_partitions:
         out = out.repartition(num_partitions)
     writer = (out.write.format("jdbc").mode("overwrite")

@@ -7,16 +7,15 @@ parsing and the rest of the ingestion reads them like recorded fetches.
 
 Planning (on the driver) finds where the data ends: from ``max_rows`` if
 given, else from ``result.total`` in the first page, else by probing offsets
-(doubling, then bisecting) until a page comes back short or empty, which
-costs a logarithmic number of requests.  The offsets are then split into
-partitions and fetched on the executors; each page is retried with backoff
-and a page that stays bad fails its task, so Spark retries it and fails the
-job if it never succeeds.  Offsets listed in ``skip_offsets`` (pages already
-stored by an earlier run) are not fetched again.
+(doubling, then bisecting) until a page comes back empty.  Row ranges are then
+split among partitions.  A task asks for the next page at the row after the
+last one received, so a server that returns fewer records than requested loses
+none.  Each page is retried with backoff; a page that stays bad fails its task,
+so Spark retries it and fails the job if it never succeeds.
 
 Options: ``url`` (endpoint), ``resource_id``, ``page_size`` (default 2000),
-``offset`` (first row to read, default 0), ``max_rows``, ``skip_offsets``
-(comma-separated), ``pages_per_partition`` (default 4), ``retries``
+``offset`` (first row to read, default 0), ``max_rows``, ``ranges`` (row ranges to
+read, such as ``0-2000,6000-``), ``pages_per_partition`` (default 4), ``retries``
 (default 4), ``timeout`` seconds (default 30),
 ``fetcher`` (``module:function`` taking ``(url, params, timeout)`` and
 returning ``(status, text)``; default: HTTP GET).
@@ -34,10 +33,12 @@ import urllib.request
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from tillstar.sources.api_pages import page_record_counts
+from tillstar.sources.storage import path_exists
 from tillstar.sources.tables import SALARY_PAGES
 
 
@@ -82,8 +83,9 @@ def _records(text: str) -> list | None:
 
 
 @dataclass
-class PageRange(InputPartition):
-    offsets: list[int]
+class RowRange(InputPartition):
+    start: int
+    end: int
 
 
 class _Settings:
@@ -93,16 +95,17 @@ class _Settings:
         self.page_size = int(options.get("page_size", 2000))
         self.start = int(options.get("offset", 0))
         self.max_rows = int(options["max_rows"]) if options.get("max_rows") else None
-        skip = options.get("skip_offsets", "")
-        self.skip = {int(x) for x in skip.split(",") if x.strip()}
+        pairs = [part.split("-") for part in options.get("ranges", "").split(",") if part]
+        self.ranges = [(int(a), int(b) if b else None) for a, b in pairs]
         self.pages_per_partition = int(options.get("pages_per_partition", 4))
         self.retries = int(options.get("retries", 4))
         self.timeout = float(options.get("timeout", 30))
         self.fetcher_spec = options.get("fetcher")
 
-    def fetch(self, offset: int) -> tuple[int, str, list | None]:
+    def fetch(self, offset: int, limit: int | None = None) -> tuple[int, str, list]:
+        """Status, body and records of the page at ``offset``, tried until good."""
         fetcher = _load_fetcher(self.fetcher_spec)
-        params = {"resource_id": self.resource_id, "limit": self.page_size, "offset": offset}
+        params = {"resource_id": self.resource_id, "limit": limit or self.page_size, "offset": offset}
         status, text, records = 0, "", None
         for attempt in range(self.retries + 1):
             try:
@@ -121,45 +124,42 @@ class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.settings = _Settings(options)
 
-    def _row_count(self) -> int:
-        """Rows from the start offset to the end of the data."""
+    def _end(self) -> int:
+        """A row at or after the end of the data; reading stops at the first empty page."""
         s = self.settings
         if s.max_rows is not None:
-            return s.max_rows
+            return s.start + s.max_rows
         _, text, records = s.fetch(s.start)
-        total = ((json.loads(text).get("result") or {}).get("total"))
+        total = (json.loads(text).get("result") or {}).get("total")
         if isinstance(total, int):
-            return max(0, total - s.start)
-        if len(records) < s.page_size:
-            return len(records)
-
-        def full(page: int) -> bool:
-            return len(s.fetch(s.start + page * s.page_size)[2]) == s.page_size
-
-        lo, hi = 0, 1          # page lo is full; find the first page that is not
-        while full(hi):
-            lo, hi = hi, hi * 2
-        while hi - lo > 1:
-            mid = (lo + hi) // 2
-            lo, hi = (mid, hi) if full(mid) else (lo, mid)
-        return hi * s.page_size + len(s.fetch(s.start + hi * s.page_size)[2])
+            return max(total, s.start)
+        if not records:
+            return s.start
+        low, high = 0, 1  # page low has records; find one that has none
+        while s.fetch(s.start + high * s.page_size)[2]:
+            low, high = high, high * 2
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if s.fetch(s.start + middle * s.page_size)[2] else (low, middle)
+        return s.start + high * s.page_size
 
     def partitions(self):
         s = self.settings
-        rows = self._row_count()
-        offsets = [o for o in range(s.start, s.start + max(rows, 1), s.page_size)
-                   if o not in s.skip]
-        step = max(1, s.pages_per_partition)
-        return [PageRange(offsets[i:i + step]) for i in range(0, len(offsets), step)] or \
-            [PageRange([])]
-
-    def read(self, partition: PageRange):
-        s = self.settings
-        for offset in partition.offsets:
-            status, text, _ = s.fetch(offset)
+        end, step = self._end(), max(1, s.pages_per_partition) * s.page_size
+        wanted = [(max(a, s.start), end if b is None else min(b, end)) for a, b in s.ranges or [(s.start, None)]]
+        return [RowRange(k, min(k + step, b)) for a, b in wanted for k in range(a, b, step)] or [RowRange(0, 0)]
+
+    def read(self, partition: RowRange):
+        s, offset = self.settings, partition.start
+        while offset < partition.end:
+            limit = min(s.page_size, partition.end - offset)
+            status, text, records = s.fetch(offset, limit)
+            if not records:
+                break
             fetched = dt.datetime.now()
-            page_id = int(fetched.timestamp() * 1000) * 1_000_000 + offset // s.page_size
-            yield (page_id, s.resource_id, offset, s.page_size, fetched, status, text)
+            page_id = int(fetched.timestamp() * 1000) * 1_000_000 + offset % 1_000_000
+            yield (page_id, s.resource_id, offset, limit, fetched, status, text)
+            offset += len(records)
 
 
 class PagedApiDataSource(DataSource):
@@ -175,7 +175,7 @@ class PagedApiDataSource(DataSource):
 
 
 def read_paged_api(spark: SparkSession, url: str, resource_id: str, page_size: int = 2000,
-                   offset: int = 0, max_rows: int | None = None, skip_offsets=(),
+                   offset: int = 0, max_rows: int | None = None,
                    **options) -> DataFrame:
     """Fetch the pages of one resource in parallel as stored-fetch rows.
 
@@ -184,8 +184,7 @@ def read_paged_api(spark: SparkSession, url: str, resource_id: str, page_size: i
     spark.dataSource.register(PagedApiDataSource)
     reader = (spark.read.format("paged_json_api").option("url", url)
               .option("resource_id", resource_id).option("page_size", page_size)
-              .option("offset", offset)
-              .option("skip_offsets", ",".join(str(o) for o in skip_offsets)))
+              .option("offset", offset))
     if max_rows is not None:
         reader = reader.option("max_rows", max_rows)
     for key, value in options.items():
@@ -197,18 +196,24 @@ def fetch_into_store(spark: SparkSession, url: str, resource_id: str, store_path
                      page_size: int = 2000, **options) -> DataFrame:
     """Append the pages not yet stored under ``store_path`` and return the whole store.
 
-    Raw bodies are stored before any parsing.  After a stop, a rerun reads
-    the stored offsets of good fetches and fetches only the missing pages.
+    Raw bodies are stored before any parsing.  After a stop, a rerun finds the
+    gaps between the rows of stored good pages and fetches only these.
     """
-    from tillstar.sources.api_pages import with_checks
-
-    try:
-        stored = spark.read.schema(SALARY_PAGES).parquet(store_path)
-        done = [r.page_offset for r in with_checks(stored)
-                .where((F.col("reason").isNull()) & (F.col("resource_id") == resource_id))
-                .select("page_offset").distinct().collect()]
-    except Exception:
-        done = []
-    fresh = read_paged_api(spark, url, resource_id, page_size, skip_offsets=done, **options)
+    if path_exists(spark, store_path):
+        stored = spark.read.schema(SALARY_PAGES).parquet(store_path).where(F.col("resource_id") == resource_id)
+        options["ranges"] = ",".join(f"{a}-{'' if b is None else b}" for a, b in missing_rows(stored))
+    fresh = read_paged_api(spark, url, resource_id, page_size, **options)
     fresh.write.mode("append").parquet(store_path)
     return spark.read.schema(SALARY_PAGES).parquet(store_path)
+
+
+def missing_rows(pages: DataFrame) -> list[tuple[int, int | None]]:
+    """The row ranges of one resource that no good page covers; the last one is open.
+
+    One row per gap reaches the caller, however many pages are stored.
+    """
+    good = page_record_counts(pages).select("page_offset", (F.col("page_offset") + F.col("record_count")).alias("end"))
+    upto = F.max("end").over(Window.orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1))
+    gaps = good.withColumn("upto", F.coalesce(upto, F.lit(0))).filter("page_offset > upto")
+    last = good.agg(F.coalesce(F.max("end"), F.lit(0))).first()[0]
+    return [*sorted((r.upto, r.page_offset) for r in gaps.select("upto", "page_offset").collect()), (last, None)]

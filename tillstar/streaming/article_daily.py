@@ -1,151 +1,62 @@
 """Streaming daily quantity and revenue per article from till uploads.
 
-Uploads arrive as files in ``received_at`` order; event time is
-``sale_datetime``.  A line arriving more than ``lateness_hours`` after its sale
-is late and ignored.  Each (ticket_number, line_no) counts once, as its
-earliest on-time version; among versions arriving at the same instant the
-one with the smallest quantity (NULL lowest), then smallest unit price.
-
-Per micro-batch (``foreachBatch``, exactly once through
-:class:`~tillstar.streaming.batch_state.BatchState`):
-
-1. pick each key's first on-time version in the batch (one aggregation);
-2. drop keys already counted (anti-join with the state snapshot);
-3. write the batch's partial (day, article) sums;
-4. write the new state: counted keys whose sale is still within the lateness
-   allowance of the high-water mark; older keys can no longer get an on-time
-   version, so state stays bounded by the allowance, not the history;
-5. append days that can no longer change (end of day + allowance passed) to
-   the ``daily`` table, summed from the partials.
-
-:func:`finish` appends the remaining days when the input is exhausted.
+Event time is ``sale_datetime``.  A line arriving more than ``lateness_hours``
+after its sale is late and ignored.  Each (ticket_number, line_no) counts once,
+as its earliest on-time version; among versions arriving at the same instant
+the one with the smallest quantity (NULL lowest), then smallest unit price.
+
+The stream itself only drops late lines and appends the rest to a table
+partitioned by sale day.  Structured Streaming's checkpoint and file sink make
+that exactly-once across stops and replays.  The totals are an ordinary query
+over this table, so they can't drift from it, and a filter on ``sale_day``
+reads only those days.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import line_revenue
 from tillstar.sources.tables import BAKERY_LINES
-from tillstar.streaming.batch_state import BatchState
 
 KEYS = ["ticket_number", "line_no"]
-STATE_SCHEMA = "ticket_number bigint, line_no int, sale_datetime timestamp_ntz"
-PARTIAL_SCHEMA = ("sale_day date, article string, line_count bigint, total_quantity bigint, "
-                  "revenue decimal(33,2), _has_quantity boolean, _has_revenue boolean")
-DAILY_SCHEMA = ("sale_day date, article string, line_count bigint, total_quantity bigint, "
-                "revenue decimal(33,2)")
+
+
+def on_time(lateness_hours: float = 48.0) -> Column:
+    allowance = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_hours * 3600))
+    return F.col("received_at") <= F.col("sale_datetime") + allowance
 
 
 def first_on_time_versions(lines: DataFrame, lateness_hours: float = 48.0) -> DataFrame:
-    """Each key's earliest on-time version (the batch semantics of the stream)."""
-    delay_ok = (F.col("received_at") <= F.col("sale_datetime")
-                + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_hours * 3600)))
+    """Each key's earliest on-time version."""
     first = F.min(F.struct("received_at", "quantity", "unit_price", "article",
                            "sale_datetime", "sale_date")).alias("_v")
-    return (lines.where(delay_ok).groupBy(*KEYS).agg(first)
-            .select(*KEYS, "_v.*"))
-
-
-def daily_partials(counted: DataFrame) -> DataFrame:
-    revenue = line_revenue()
-    return (counted.groupBy(F.to_date("sale_datetime").alias("sale_day"), "article")
-            .agg(F.count("*").alias("line_count"),
-                 F.sum("quantity").alias("total_quantity"),
-                 F.sum(revenue).alias("revenue"),
-                 F.max(F.col("quantity").isNotNull()).alias("_has_quantity"),
-                 F.max(revenue.isNotNull()).alias("_has_revenue")))
-
-
-def combine_partials(partials: DataFrame) -> DataFrame:
-    """Sum partial rows per (day, article); NULL sums stay NULL when no value was present."""
-    return (partials.groupBy("sale_day", "article")
-            .agg(F.sum("line_count").alias("line_count"),
-                 F.sum("total_quantity").alias("total_quantity"),
-                 F.sum("revenue").cast("decimal(33,2)").alias("revenue")))
+    return lines.where(on_time(lateness_hours)).groupBy(*KEYS).agg(first).select(*KEYS, "_v.*")
 
 
 def article_daily(lines: DataFrame, lateness_hours: float = 48.0) -> DataFrame:
-    """The stream's final result computed in one batch (used to check the stream)."""
-    return combine_partials(daily_partials(first_on_time_versions(lines, lateness_hours)))
-
-
-class ArticleDailyJob:
-    def __init__(self, spark: SparkSession, root: str, lateness_hours: float = 48.0):
-        self.spark = spark
-        self.state = BatchState(spark, root)
-        self.lateness = dt.timedelta(hours=lateness_hours)
-        self.lateness_hours = lateness_hours
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        prev = self.state.previous(batch_id)
-        first = first_on_time_versions(batch, self.lateness_hours)
-        if prev is not None:
-            counted = self.state.read("state", prev.batch_id, STATE_SCHEMA)
-            first = first.join(counted.select(*KEYS), KEYS, "left_anti")
-        else:
-            counted = None
-        self.state.write(daily_partials(first), "partials", batch_id)
-        batch_high = batch.agg(F.max("received_at")).first()[0]
-        high = max([h for h in (batch_high, prev.high_water if prev else None) if h is not None],
-                   default=None)
-        new_keys = first.select(*KEYS, "sale_datetime")
-        snapshot = new_keys if counted is None else counted.unionByName(new_keys)
-        if high is not None:
-            snapshot = snapshot.where(F.col("sale_datetime") >= F.lit(high - self.lateness))
-        self.state.write(snapshot, "state", batch_id)
-        if high is not None:
-            last_final_day = (high - self.lateness - dt.timedelta(days=1)).date()
-            self._emit_days(batch_id, F.col("sale_day") <= F.lit(last_final_day))
-        self.state.complete(batch_id, high)
-        batch.unpersist()
-
-    def _emit_days(self, batch_id, which) -> None:
-        partials = self.state.all_of("partials", PARTIAL_SCHEMA).where(which)
-        try:
-            emitted = self.state.all_of("daily", DAILY_SCHEMA).select("sale_day").distinct()
-            partials = partials.join(emitted, "sale_day", "left_anti")
-        except Exception:
-            pass
-        self.state.write(combine_partials(partials), "daily", batch_id)
-
-    def current(self) -> DataFrame:
-        """Totals of every day so far: final days plus the still-open ones."""
-        return combine_partials(self.state.all_of("partials", PARTIAL_SCHEMA))
-
-    def finish(self) -> DataFrame:
-        """Append every day not yet emitted and return the daily table.
-
-        Only for input that is complete: an appended day is never revised.
-        """
-        prev = self.state.previous(1 << 62)
-        final_id = (prev.batch_id + 1) if prev is not None else 0
-        self._emit_days(f"end{final_id}", F.lit(True))
-        return self.state.all_of("daily", DAILY_SCHEMA)
+    """Lines, quantity and revenue per sale day and article; a sum without values is NULL."""
+    return (first_on_time_versions(lines, lateness_hours)
+            .groupBy(F.to_date("sale_datetime").alias("sale_day"), "article")
+            .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("total_quantity"),
+                 F.sum(line_revenue()).cast("decimal(33,2)").alias("revenue")))
 
 
 def run_stream(spark: SparkSession, source_dir: str, root: str, lateness_hours: float = 48.0,
-               files_per_trigger: int | None = None, input_complete: bool = False) -> DataFrame:
-    """Process every upload file now under ``source_dir`` and return the daily totals.
+               files_per_trigger: int | None = None) -> DataFrame:
+    """Take in every upload file now under ``source_dir`` and return the daily totals.
 
-    The stream's checkpoint (source offsets) and state live under ``root``, so
-    a later run with the same ``root`` continues where this one stopped.
-    Finished days are appended to the ``daily`` table as the high-water mark
-    passes them; with ``input_complete`` the remaining days are appended too
-    and the daily table is returned, otherwise the current totals of all days.
+    Checkpoint and table live under ``root``; a later run with the same
+    ``root`` takes in only new files.
     """
-    job = ArticleDailyJob(spark, root, lateness_hours)
     reader = spark.readStream.schema(BAKERY_LINES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    query = (reader.parquet(source_dir).writeStream
-             .foreachBatch(job.process)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True)
-             .start())
+    query = (reader.parquet(source_dir).where(on_time(lateness_hours))
+             .withColumn("sale_day", F.to_date("sale_datetime"))
+             .writeStream.format("parquet").partitionBy("sale_day")
+             .option("path", f"{root}/lines").option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    return job.finish() if input_complete else job.current()
+    return article_daily(spark.read.schema(BAKERY_LINES).parquet(f"{root}/lines"), lateness_hours)

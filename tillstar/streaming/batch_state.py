@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.sources.storage import path_exists
+
 PROGRESS_SCHEMA = "batch_id bigint, high_water timestamp_ntz"
 
 
@@ -26,11 +28,9 @@ class BatchState:
         return f"{self.root}/{name}/batch_id={batch_id}"
 
     def _progress(self) -> DataFrame | None:
-        try:
-            return (self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.root}/progress")
-                    .drop("b"))
-        except Exception:
+        if not path_exists(self.spark, f"{self.root}/progress"):
             return None
+        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.root}/progress").drop("b")
 
     def previous(self, batch_id: int):
         """(batch_id, high_water) of the last completed batch before ``batch_id``, or None."""
