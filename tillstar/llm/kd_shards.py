@@ -148,10 +148,11 @@ def shard_documents(documents: DataFrame, dimensions: Sequence[Column], target_b
     """Add ``shard``; there are as many shards as ``target_bytes`` apiece needs.
 
     Reads ``doc_id``, ``text`` and whatever ``dimensions`` (see :func:`scaled`
-    and :func:`named`) refer to.  Existing columns ``shard`` and ``place`` are replaced.
+    and :func:`named`) refer to.  An existing column ``shard`` is replaced.
     """
-    documents = documents.drop("shard", "leaves", "place", "cut")
-    stored = store_and_read(placed(documents, dimensions).select("place"), "kd-places")
+    rows = placed(documents, dimensions).select("place", F.struct(
+        *[f"`{c}`" for c in documents.columns if c.lower() != "shard"]).alias("row"))
+    stored = store_and_read(rows.select("place"), "kd-places")
     total = stored.agg(F.sum("place.size")).first()[0] or 0
     shards = max(1, ceil(total / target_bytes))
-    return assign(placed(documents, dimensions), grow(stored, shards), shards).drop("place")
+    return assign(rows, grow(stored, shards), shards).select("row.*", "shard")

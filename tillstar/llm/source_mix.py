@@ -2,10 +2,11 @@
 
 The words of all documents are shared among the sources by weight; no source
 gets more than ``max_copies`` times its own words, and what it can't use goes to
-the others.  Inside a source a document's expected number of copies rises with
-the logarithm of its length, because long texts are scarcer.  Its whole copies
-are certain.  For the remaining fraction the documents are ranked by random
-odds divided by their inclusion odds, and the first ones are taken until the
+the others.  Inside a source every document gets as many whole copies as all of
+them can have.  For the remaining words each has a chance of one more copy that
+rises with the logarithm of its length, because long texts are scarcer: the
+documents are ranked by random odds divided by their inclusion odds, and the
+first ones are taken until the
 source's words are spent; a few shorter ones fill what is left over.
 
 The rank that ends a source's sample is found from a histogram of ranks, so only
@@ -103,12 +104,14 @@ def plan_mix(drawn: DataFrame, weights: DataFrame, max_copies: int = 3) -> tuple
                                               F.sum("class_size").alias("source_size"))
     goals = store_and_read(targets(sizes, weights, max_copies), "mix-targets")
     shares = fill_up(
-        classes.filter("class_size > 0").join(goals.select("source_key", "target"), "source_key").withColumns({
-            "capacity": (max_copies * F.col("class_size")).cast("double"),
-            "pull": (F.col("class_size") * (1 + F.col("length_class"))).cast("double")}),
-        ["source_key"], "target", "capacity", "pull", "words")
+        classes.filter("class_size > 0").join(goals.drop("source"), "source_key").withColumns({
+            "whole": F.floor(F.col("target") / F.col("source_size")),
+            "capacity": F.col("class_size").cast("double"),
+            "pull": (F.col("class_size") * (1 + F.col("length_class"))).cast("double")})
+        .withColumn("left_over", F.col("target") - F.col("whole") * F.col("source_size")),
+        ["source_key"], "left_over", "capacity", "pull", "words")
     copies = store_and_read(shares.select("source_key", "length_class", "class_size", F.round(
-        F.col("words") / F.col("class_size"), 9).alias("copies")), "mix-copies")
+        F.col("whole") + F.col("words") / F.col("class_size"), 9).alias("copies")), "mix-copies")
     due = copies.groupBy("source_key").agg(F.sum(_fraction(F.col("copies")) * F.col("class_size")).alias("due"))
 
     ranked = (rows.join(copies.drop("class_size"), ["source_key", "length_class"])
@@ -176,9 +179,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, max_copies: int = 3) -
     Reads ``doc_id``, ``text`` and ``source``; ``weights`` has ``source, weight``
     and must list every source.
     """
-    columns = documents.columns
+    documents = documents.select("doc_id", "text", "source", F.struct("*").alias("row"))
     stored = store_and_read(with_luck(documents).select("source", "mix"), "mix-sizes")
     _, plan = plan_mix(stored, weights, max_copies)
     taken = take(with_luck(documents), plan).filter("copies > 0")
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *[f"`{c}`" for c in columns])
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
