@@ -1,8 +1,8 @@
 """Near-duplicate documents by HyperMinHash sketches and exact confirmation.
 
 Each document's word shingles are hashed once.  The first bits of a hash choose
-one of 128 buckets; a bucket keeps the smallest remaining hash, compressed to
-its leading-zero count and ten mantissa bits.  Runs of five registers form
+one of 256 buckets; a bucket keeps the smallest remaining hash, compressed to
+its leading-zero count and ten mantissa bits.  Groups of six registers form
 bands, and documents that share a band are candidates.  A Jaccard estimate,
 corrected for registers that agree by chance, discards hopeless candidates, and
 the rest are confirmed on their full shingle sets.
@@ -14,8 +14,8 @@ round finds no link.  What then remains apart in bands of up to 64 documents is
 compared pair by pair.  The work thus grows with the number of documents, not
 with the square of a group.
 
-Two sets with similarity ``s`` share one of the 25 bands with probability
-``1 - (1 - s**5)**25``: 0.99995 at 0.8 and more above it.  In larger bands a link
+Two sets with similarity ``s`` share one of the 42 bands with probability
+``1 - (1 - s**6)**42``: 0.999997 at 0.8 and more above it.  In larger bands a link
 can be missed only if neither end was ever picked and no other link connects them.
 
 Defined cases: a NULL or blank text has an empty set, links with nothing and is
@@ -38,12 +38,14 @@ from tillstar.llm.components import connected_components
 from tillstar.llm.texts import WordHashes, shingles
 from tillstar.sources.storage import store_and_read
 
-BUCKET_BITS = 7
+BUCKET_BITS = 8
 MANTISSA_BITS = 10
-BAND_WIDTH = 5
+BAND_WIDTH = 6
 SMALL_BAND = 64
 
 _BUCKETS = 1 << BUCKET_BITS
+# Bands take registers from all over: neighbours of an empty bucket hold the same borrowed value.
+_ORDER = np.random.default_rng(1).permutation(_BUCKETS)
 _SKETCH = ("doc_id long, n_shingles long, digest binary, registers binary, "
            "bands array<long>")
 
@@ -74,7 +76,7 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     if not len(filled):
         return np.zeros(0, np.int64)
     source = np.searchsorted(filled, np.arange(_BUCKETS))
-    dense = registers[filled[source % len(filled)]]
+    dense = registers[filled[source % len(filled)]][_ORDER]
     bands = _BUCKETS // BAND_WIDTH
     rows = dense[:bands * BAND_WIDTH].reshape(bands, BAND_WIDTH).astype(np.uint64)
     keys = np.arange(1, bands + 1, dtype=np.uint64)
