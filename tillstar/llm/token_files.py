@@ -13,6 +13,7 @@ gives no documents.  Other columns are not read.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -107,6 +108,7 @@ def read_sections(path: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]
 
 def _writer(folder: str, tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; sharing out words costs more than it saves
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}.ids"
         words = _Words(Tokenizer.from_str(tokenizer_json), end_id)
