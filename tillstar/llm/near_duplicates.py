@@ -107,8 +107,8 @@ def _sketches(width: int):
         known = WordHashes()
         for batch in batches:
             sizes, digests, registers, bands = [], [], [], []
-            for text in batch.column("text").to_pylist():
-                found = shingles(known.of(text), width)
+            for text in batch.column("text"):
+                found = shingles(known.of(text.as_py()), width)
                 own = registers_of(found)
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
@@ -135,17 +135,18 @@ def _plausible(least: float):
 
 
 def _confirmed(width: int, percent: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, leader, leader_set = WordHashes(), None, None
         for pairs in batches:
             linked = []
-            for text_a, text_b in zip(pairs["text_a"], pairs["text_b"]):
+            for text_a, text_b in zip(pairs.column("text_a"), pairs.column("text_b")):  # one pair of texts at a time
+                text_a = text_a.as_py()
                 if text_a != leader or leader_set is None:
                     leader, leader_set = text_a, shingles(known.of(text_a), width)
-                other = shingles(known.of(text_b), width)
+                other = shingles(known.of(text_b.as_py()), width)
                 both = len(np.intersect1d(leader_set, other, assume_unique=True))
                 linked.append(both > 0 and 100 * both >= percent * (len(leader_set) + len(other) - both))
-            yield pairs.loc[np.array(linked, bool), ["a", "b"]]
+            yield pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
     return run
 
 
@@ -159,7 +160,7 @@ def _links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, width: i
     texts = store_and_read(documents.select("doc_id", "text").join(involved, "doc_id"), "near-texts")
     sides = [texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
     confirmed = (likely.join(sides[1], "b").join(sides[0], "a")
-                 .mapInPandas(_confirmed(width, percent), "a long, b long"))
+                 .mapInArrow(_confirmed(width, percent), "a long, b long"))
     return store_and_read(confirmed, "near-links")
 
 

@@ -42,7 +42,7 @@ def without_spaces(text: Column) -> Column:
 class WordHashes(dict):
     """64-bit hashes of words (bytes), remembered up to ``limit`` of them."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 
