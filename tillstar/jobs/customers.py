@@ -96,7 +96,8 @@ def star_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_facts_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tillstar.plans.star_quality import order_facts_dedup as dedup
+    """The stored order table with one row per order number; conflicting copies are stored in quarantine."""
+    from tillstar.jobs.pipelines import order_cleaning
 
-    clean, _ = dedup(Tables(spark, tables_dir).order_facts)
+    clean, _ = order_cleaning(spark, tables_dir)
     return clean

@@ -47,7 +47,11 @@ def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.line_checks(_lines(spark, tables_dir))
+    """Every failed check, as stored in quarantine; the passing lines go on to the curated table."""
+    from tillstar.jobs.pipelines import till_line_curation
+
+    _, quarantine = till_line_curation(spark, tables_dir)
+    return quarantine
 
 
 def sales_column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
