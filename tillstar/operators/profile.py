@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.operators.quantiles import exact_quantiles
-from tillstar.operators.sizing import broadcast_if_small
 from tillstar.sources.storage import store_and_read
 
 PROFILE_COLUMNS = ["column_name", "count", "unique", "top", "freq", "mean", "std", "min",
@@ -79,28 +78,20 @@ def _numeric_profile(df: DataFrame, columns: Sequence[str], exact: bool,
             .select(*PROFILE_COLUMNS))
 
 
-def _text_profile(df: DataFrame, columns: Sequence[str], approx_unique: bool,
-                  rsd: float) -> DataFrame | None:
+def _text_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame | None:
     if not columns:
         return None
     pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
         for c in columns]))).where(F.col("value").isNotNull())
     counted = pairs.groupBy("column_name", "value").agg(F.count("*").alias("_n"))
-    unique = (F.approx_count_distinct("value", rsd) if approx_unique else F.count("*"))
+    # The values are distinct by now.  The mode: the smallest in binary order of those with the top count.
     per_column = counted.groupBy("column_name").agg(
-        F.sum("_n").alias("count"), unique.alias("unique"), F.max("_n").alias("freq"))
-    # The mode: among values with the top count, the smallest in binary order.
-    # per_column has one row per profiled column, so broadcasting it is bounded.
-    top = (counted.join(broadcast_if_small(per_column.select("column_name", "freq")),
-                        "column_name")
-           .where(F.col("_n") == F.col("freq"))
-           .groupBy("column_name").agg(F.min("value").alias("top")))
+        F.sum("_n").alias("count"), F.count("*").alias("unique"), F.max("_n").alias("freq"),
+        F.min_by("value", F.struct(-F.col("_n"), F.col("value"))).alias("top"))
     nulls = [F.lit(None).cast("double").alias(n)
              for n in ("mean", "std", "min", "p25", "p50", "p75", "max")]
-    return (per_column.join(top, "column_name")
-            .select("column_name", F.col("count").cast("bigint"), "unique", "top", "freq",
-                    *nulls))
+    return per_column.select("column_name", F.col("count").cast("bigint"), "unique", "top", "freq", *nulls)
 
 
 def _count_only(df: DataFrame, columns: Sequence[str]) -> DataFrame | None:
@@ -118,15 +109,14 @@ def _count_only(df: DataFrame, columns: Sequence[str]) -> DataFrame | None:
 
 
 def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 10_000,
-                     rsd: float = 0.005, persist_input: bool = False) -> DataFrame:
+                     persist_input: bool = False) -> DataFrame:
     """Per-column statistics: count for every column; for numbers mean, sample
     deviation (NULL below two values), min, quartiles by linear interpolation
     and max; for text distinct count, mode (ties to the smallest value) and its
     frequency.  Other types get the count only.  NULLs are ignored.
 
-    With ``exact=False`` quartiles come from ``percentile_approx`` and the
-    distinct count from HyperLogLog++: one pass with bounded memory, for
-    dashboards over very large loads.
+    With ``exact=False`` quartiles come from ``percentile_approx``: one pass
+    over the numbers with bounded memory, for dashboards over very large loads.
 
     The input feeds several aggregations.  ``persist_input`` keeps it on the
     executors while the (small) profile is computed and stored, which pays
@@ -135,7 +125,7 @@ def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 10_000,
     """
     if persist_input:
         source = df.persist(StorageLevel.MEMORY_AND_DISK)
-        profile = store_and_read(describe_columns(source, exact, accuracy, rsd), "profile")
+        profile = store_and_read(describe_columns(source, exact, accuracy), "profile")
         source.unpersist()
         return profile
     numeric, text, other = [], [], []
@@ -147,7 +137,7 @@ def describe_columns(df: DataFrame, exact: bool = True, accuracy: int = 10_000,
         else:
             other.append(f.name)
     parts = [p for p in (_numeric_profile(df, numeric, exact, accuracy),
-                         _text_profile(df, text, not exact, rsd),
+                         _text_profile(df, text),
                          _count_only(df, other)) if p is not None]
     result = parts[0]
     for p in parts[1:]:
