@@ -8,11 +8,12 @@ corrected for registers that agree by chance, discards hopeless candidates, and
 the rest are confirmed on their full shingle sets.
 
 No pairs are formed inside a group.  Documents with equal shingle sets are
-represented by one of them.  In rounds, each band picks one document at random
-and compares it with those of the band that aren't connected to it yet, until a
-round finds no link.  What then remains apart in bands of up to 64 documents is
-compared pair by pair.  The work thus grows with the number of documents, not
-with the square of a group.
+represented by one of them.  First each band compares one document with all its
+others.  What then remains apart in bands of up to 64 documents is compared pair
+by pair.  Larger bands go on in rounds: each picks another document at random and
+compares it with those that aren't connected to it yet, until a round finds no
+link.  The work thus grows with the number of documents, not with the square of a
+group.
 
 Two sets with similarity ``s`` share one of the 42 bands with probability
 ``1 - (1 - s**6)**42``: 0.999997 at 0.8 and more above it.  In larger bands a link
@@ -164,10 +165,8 @@ def _links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, width: i
     return store_and_read(confirmed, "near-links")
 
 
-def _placed(members: DataFrame, found: DataFrame | None) -> DataFrame:
+def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
     """The members of all bands with the component that each is in so far; only bands with several."""
-    if found is None:
-        return members.withColumn("part", F.col("doc_id"))
     placed = members.join(found.select(F.col("id").alias("doc_id"), "component_id"), "doc_id", "left").withColumn(
         "part", F.coalesce("component_id", "doc_id")).drop("component_id")
     several = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most"))
@@ -175,11 +174,16 @@ def _placed(members: DataFrame, found: DataFrame | None) -> DataFrame:
 
 
 def _with_leader(placed: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of a random document of each band and those not connected to it."""
-    leader = placed.groupBy("band").agg(F.min(F.struct(
-        F.xxhash64("band", "doc_id", F.lit(turn)), F.col("doc_id").alias("a"), F.col("part").alias("own"))).alias("leader"))
+    """Pairs (a, b) of one random document a of each band and those not connected to it.
+
+    At first all bands of a group agree on its leader, so each member meets it once; later turns
+    try a different one in each band.
+    """
+    luck = F.xxhash64("doc_id", F.lit(turn), *(["band"] if turn else []))
+    leader = placed.groupBy("band").agg(
+        F.min(F.struct(luck, F.col("doc_id").alias("a"), F.col("part").alias("own"))).alias("leader"))
     return (placed.join(leader.select("band", "leader.a", "leader.own"), "band").filter("part != own")
-            .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
+            .select("a", F.col("doc_id").alias("b")).distinct())
 
 
 def _across(placed: DataFrame, percent: int) -> DataFrame:
@@ -209,18 +213,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     banded = leaders.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
     members = store_and_read(banded.join(shared, "band"), "near-bands")
-    links, found, turn = None, None, 0
+    pairs = _with_leader(members.withColumn("part", F.col("doc_id")), 0)
+    found = connected_components(_links(pairs, leaders, documents, shingle_words, percent), "a", "b")
+    turn, small, large = 1, F.col("members") <= SMALL_BAND, F.col("members") > SMALL_BAND
     while True:
-        placed = _placed(members, found)
-        pairs = _with_leader(placed, turn)
+        placed = _placed(members if turn == 1 else members.filter(large), found)
+        pairs = _with_leader(placed.filter(large), turn)
+        if turn == 1:
+            pairs = pairs.union(_across(placed.filter(small), percent)).distinct()
         new = _links(pairs, leaders, documents, shingle_words, percent)
         if new.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        found, turn = connected_components(links, "a", "b"), turn + 1
-    rest = _links(_across(placed.filter(F.col("members") <= SMALL_BAND), percent), leaders, documents,
-                  shingle_words, percent)
-    found = connected_components(rest if links is None else links.union(rest), "a", "b")
+        found, turn = connected_components(found.toDF("a", "b").union(new), "a", "b"), turn + 1
     found = found.withColumnRenamed("id", "first_id")
 
     return (sketches.select("doc_id", "n_shingles", "digest").join(firsts, "digest", "left")
