@@ -9,7 +9,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.plans import conversions as derived
 from tillstar.plans import customers as plan
+from tillstar.sources.storage import new_run_dir, store_and_read
 from tillstar.sources.tables import Tables
 
 AS_OF = dt.date(2022, 6, 30)
@@ -101,3 +103,16 @@ def order_facts_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     clean, _ = order_cleaning(spark, tables_dir)
     return clean
+
+
+def conversions_from_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derive conversions from the orders and store them as a fact table for the customer 360 view."""
+    t = Tables(spark, tables_dir)
+    found = store_and_read(derived.conversions_from_orders(t.order_facts, t.customer_dim), "derived_conversions")
+    derived.as_conversion_facts(found).write.parquet(new_run_dir(spark, "conversion_facts"))
+    return found.drop("fk_customer", "fk_conversion_date")
+
+
+def reactivation_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of conversions followed by another within so many weeks, per channel."""
+    return derived.reactivation_timing(conversion_sequence(spark, tables_dir), AS_OF)

@@ -91,3 +91,16 @@ def sales_lines_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return merge_line_uploads(spark, _lines(spark, tables_dir),
                               new_run_dir(spark, "curated_lines"))
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each article's revenue changed from 2021 to 2022: volume, price or assortment."""
+    return plan.revenue_change_drivers(_lines(spark, tables_dir), 2021, 2022)
+
+
+def sales_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the uploaded till lines into a new sales star and read its sales back."""
+    from tillstar.plans.sales_star import load_star
+    from tillstar.sources.storage import new_run_dir
+
+    return load_star(spark, _lines(spark, tables_dir), new_run_dir(spark, "sales_star"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import hours_between, weekday_sunday0
-from tillstar.functions.money import line_revenue
+from tillstar.functions.dates import hours_between, in_year, weekday_sunday0
+from tillstar.functions.money import exact_ratio, line_revenue
 from tillstar.functions.text import trim_spaces, upper_key
 from tillstar.operators.variants import name_variants
 
@@ -244,3 +244,32 @@ def article_price_change_effect(lines: DataFrame, window_days: int = 28) -> Data
         F.when(F.coalesce("units_per_day_before", F.lit(0.0)) != 0,
                (F.coalesce("units_per_day_after", F.lit(0.0)) - F.col("units_per_day_before"))
                / F.col("units_per_day_before") * 100.0).alias("units_change_pct"))
+
+
+def revenue_change_drivers(lines: DataFrame, prior_year: int, year: int) -> DataFrame:
+    """Each article's revenue change between two years, split into volume, price and assortment.
+
+    The volume effect values the change in quantity at the prior mean price, the price effect is the
+    rest.  An article without a positive quantity in both years changes the assortment instead.
+    """
+    ts = F.col("sale_datetime")
+    priced = lines.filter(in_year(ts, prior_year) | in_year(ts, year)).filter(
+        "quantity IS NOT NULL AND unit_price IS NOT NULL")
+
+    def total(value, of_year):
+        summed = F.sum(F.when(in_year(ts, of_year), value))
+        return F.coalesce(summed, F.lit(0))
+
+    sums = priced.groupBy("article").agg(
+        total(F.col("quantity"), prior_year).alias("prior_quantity"), total(F.col("quantity"), year).alias("quantity"),
+        total(line_revenue(), prior_year).cast("decimal(33,2)").alias("prior_revenue"),
+        total(line_revenue(), year).cast("decimal(33,2)").alias("revenue"))
+    in_both = F.expr("prior_quantity > 0 AND quantity > 0")
+    more = (F.col("quantity") - F.col("prior_quantity")).cast("decimal(20,0)")
+    volume = exact_ratio(more * F.col("prior_revenue"), F.col("prior_quantity"), 2)
+    none = F.lit(0).cast("decimal(38,2)")
+    return (sums.withColumn("revenue_change", F.expr("CAST(revenue - prior_revenue AS DECIMAL(38,2))"))
+            .withColumn("volume_effect", F.when(in_both, volume).otherwise(none))
+            .withColumn("price_effect", F.when(
+                in_both, F.expr("CAST(revenue_change - volume_effect AS DECIMAL(38,2))")).otherwise(none))
+            .withColumn("assortment_effect", F.when(in_both, none).otherwise(F.col("revenue_change"))))
