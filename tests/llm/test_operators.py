@@ -140,6 +140,15 @@ def test_groups_equal_brute_force(documents):
     assert {r.doc_id: r.component_id for r in found.collect()} == exact_components(texts, 2)
 
 
+def test_a_close_pair_in_a_large_family_of_similar_pages_is_found(documents):
+    rng = random.Random(1)
+    pages = [{w for w in range(500) if rng.random() < 0.82} for _ in range(3000)]  # about 70% alike
+    pages.append(pages[0] ^ set(rng.sample(range(500), 75)))  # over 80% like the first
+    rows = [(k, " ".join(f"w{w}" for w in page)) for k, page in enumerate(pages)]
+    found = near_duplicates.near_duplicates(documents(rows), shingle_words=1)
+    assert [r.doc_id for r in found.filter("NOT kept").collect()] == [3000]
+
+
 def test_near_duplicates_of_odd_rows(documents, odd_rows):
     found = near_duplicates.near_duplicates(documents(odd_rows)).collect()
     assert len(found) == len(odd_rows) and all(r.kept for r in found)

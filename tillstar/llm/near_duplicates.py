@@ -12,12 +12,15 @@ represented by one of them.  First each band compares one document with all its
 others.  What then remains apart in bands of up to 64 documents is compared pair
 by pair.  Larger bands go on in rounds: each picks another document at random and
 compares it with those that aren't connected to it yet, until a round finds no
-link.  The work thus grows with the number of documents, not with the square of a
-group.
+link.  That connects most of a group cheaply.
+
+The documents of larger bands that are still apart then get exact candidates.
+With all shingles in one order, rare ones first, two sets can reach the
+similarity only if they share one of their first few shingles, with enough others
+after it.  So no link between them is missed, however large their bands are.
 
 Two sets with similarity ``s`` share one of the 42 bands with probability
-``1 - (1 - s**6)**42``: 0.999997 at 0.8 and more above it.  In larger bands a link
-can be missed only if neither end was ever picked and no other link connects them.
+``1 - (1 - s**6)**42``: 0.999997 at 0.8 and more above it.
 
 Defined cases: a NULL or blank text has an empty set, links with nothing and is
 kept; a text shorter than a shingle is one shingle; a row without ``doc_id``
@@ -43,6 +46,8 @@ BUCKET_BITS = 8
 MANTISSA_BITS = 10
 BAND_WIDTH = 6
 SMALL_BAND = 64
+ORDER_BITS = 20
+ORDER_SAMPLE = 20_000  # documents whose shingles are counted to tell rare from common ones
 
 _BUCKETS = 1 << BUCKET_BITS
 # Bands take registers from all over: neighbours of an empty bucket hold the same borrowed value.
@@ -194,6 +199,62 @@ def _across(placed: DataFrame, percent: int) -> DataFrame:
             .filter(F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")).select("a", "b").distinct())
 
 
+def _counts(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = WordHashes(), np.zeros(1 << ORDER_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                np.add.at(counts, shingles(known.of(text.as_py()), width) >> np.uint64(64 - ORDER_BITS), 1)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+    return run
+
+
+def _commonness(texts: DataFrame, width: int) -> np.ndarray:
+    """A level for each slot of shingle hashes that grows with their number.
+
+    Any order of the shingles gives the same links, a good one only fewer candidates; so a sample
+    and slots that several shingles share are enough.
+    """
+    share = min(1.0, ORDER_SAMPLE / max(texts.count(), 1))
+    counted = (texts.sample(share, 1).select("text").mapInArrow(_counts(width), "slot long, n long")
+               .groupBy("slot").agg(F.sum("n").alias("n")).filter("n > 1").toArrow())
+    levels = np.zeros(1 << ORDER_BITS, np.uint8)
+    levels[counted["slot"].to_numpy()] = 8 * np.log2(counted["n"].to_numpy())
+    return levels
+
+
+def _rarest(width: int, percent: int, levels: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                found = shingles(known.of(text.as_py()), width)
+                size = len(found)
+                order = np.argsort(levels[found >> np.uint64(64 - ORDER_BITS)], kind="stable")
+                first = found[order[:size - -(-percent * size // 100) + 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), doc_id, np.int64)), pa.array(size - np.arange(len(first))),
+                     pa.array(np.full(len(first), size)), pa.array(first.view(np.int64))],
+                    names=["doc_id", "left", "n_shingles", "band"])
+    return run
+
+
+def _sharing_rare(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) apart so far that share a rare shingle and have enough others after it.
+
+    Members of a shingle's largest component are only met by the others, not by each other.
+    """
+    largest = placed.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "part")).alias("largest")).select("band", F.col("largest.part").alias("main"))
+    one, other = (placed.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "part", "left", "n_shingles")])
+                  for x in "ab")
+    return (one.join(largest, "band").filter("part_a != main").join(other, "band")
+            .filter("part_a != part_b AND (part_b = main OR doc_id_a < doc_id_b)")
+            .filter(F.expr(f"{100 + percent} * least(left_a, left_b) >= {percent} * (n_shingles_a + n_shingles_b)"))
+            .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
@@ -225,6 +286,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         if new.isEmpty():
             break
         found, turn = connected_components(found.toDF("a", "b").union(new), "a", "b"), turn + 1
+    apart = placed.filter(large).select("doc_id").distinct()
+    texts = store_and_read(documents.join(apart, "doc_id"), "near-apart")
+    rarest = texts.mapInArrow(_rarest(shingle_words, percent, _commonness(texts, shingle_words)),
+                              "doc_id long, left long, n_shingles long, band long")
+    pairs = _sharing_rare(_placed(store_and_read(rarest, "near-rarest"), found), percent)
+    new = _links(pairs, leaders, documents, shingle_words, percent)
+    found = connected_components(found.toDF("a", "b").union(new), "a", "b")
     found = found.withColumnRenamed("id", "first_id")
 
     return (sketches.select("doc_id", "n_shingles", "digest").join(firsts, "digest", "left")
