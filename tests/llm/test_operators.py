@@ -149,6 +149,12 @@ def test_a_close_pair_in_a_large_family_of_similar_pages_is_found(documents):
     assert [r.doc_id for r in found.filter("NOT kept").collect()] == [3000]
 
 
+def test_a_word_added_to_a_short_text_never_hides_its_copy(documents):
+    rows = [(2 * k + longer, " ".join(f"w{k}x{n}" for n in range(5 + longer))) for k in range(300) for longer in (0, 1)]
+    found = near_duplicates.near_duplicates(documents(rows), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(600)}
+
+
 def test_near_duplicates_of_odd_rows(documents, odd_rows):
     found = near_duplicates.near_duplicates(documents(odd_rows)).collect()
     assert len(found) == len(odd_rows) and all(r.kept for r in found)

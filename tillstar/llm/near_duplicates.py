@@ -14,13 +14,15 @@ by pair.  Larger bands go on in rounds: each picks another document at random an
 compares it with those that aren't connected to it yet, until a round finds no
 link.  That connects most of a group cheaply.
 
-The documents of larger bands that are still apart then get exact candidates.
+The documents of larger bands that are still apart then get exact candidates, and so
+do short ones: with few shingles most buckets are empty and borrow, so bands fail together.
 With all shingles in one order, rare ones first, two sets can reach the
 similarity only if they share one of their first few shingles, with enough others
 after it.  So no link between them is missed, however large their bands are.
 
 Two sets with similarity ``s`` share one of the 42 bands with probability
-``1 - (1 - s**6)**42``: 0.999997 at 0.8 and more above it.
+``1 - (1 - s**6)**42``: 0.999997 at 0.8 and more above it.  That holds from about 60
+shingles on; pairs with a smaller set don't depend on bands.
 
 Defined cases: a NULL or blank text has an empty set, links with nothing and is
 kept; a text shorter than a shingle is one shingle; a row without ``doc_id``
@@ -46,6 +48,7 @@ BUCKET_BITS = 8
 MANTISSA_BITS = 10
 BAND_WIDTH = 6
 SMALL_BAND = 64
+SHORT_SET = 60
 ORDER_BITS = 20
 ORDER_SAMPLE = 20_000  # documents whose shingles are counted to tell rare from common ones
 
@@ -286,7 +289,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         if new.isEmpty():
             break
         found, turn = connected_components(found.toDF("a", "b").union(new), "a", "b"), turn + 1
-    apart = placed.filter(large).select("doc_id").distinct()
+    short = leaders.filter(F.col("n_shingles") * percent < 100 * SHORT_SET)
+    apart = placed.filter(large).select("doc_id").union(short.select("doc_id")).distinct()
     texts = store_and_read(documents.join(apart, "doc_id"), "near-apart")
     rarest = texts.mapInArrow(_rarest(shingle_words, percent, _commonness(texts, shingle_words)),
                               "doc_id long, left long, n_shingles long, band long")
