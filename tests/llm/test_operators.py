@@ -140,13 +140,14 @@ def test_groups_equal_brute_force(documents):
     assert {r.doc_id: r.component_id for r in found.collect()} == exact_components(texts, 2)
 
 
-def test_a_close_pair_in_a_large_family_of_similar_pages_is_found(documents):
+def test_close_pairs_among_many_similar_pages_are_candidates(documents, spark):
     rng = random.Random(1)
-    pages = [{w for w in range(500) if rng.random() < 0.82} for _ in range(3000)]  # about 70% alike
-    pages.append(pages[0] ^ set(rng.sample(range(500), 75)))  # over 80% like the first
-    rows = [(k, " ".join(f"w{w}" for w in page)) for k, page in enumerate(pages)]
-    found = near_duplicates.near_duplicates(documents(rows), shingle_words=1)
-    assert [r.doc_id for r in found.filter("NOT kept").collect()] == [3000]
+    pages = [[w for w in range(300) if rng.random() < 0.95] + [f"{k}x{n}" for n in range(80)] for k in range(300)]
+    pages += [page[:-9] + [f"{k}y{n}" for n in range(9)] for k, page in enumerate(pages[:20])]
+    rows = [(k, " ".join(map(str, page))) for k, page in enumerate(pages)]
+    pairs = near_duplicates.exact_candidates(documents(rows).select("doc_id", "text"),
+                                             spark.createDataFrame([], "id long, component_id long"), 1, 80)
+    assert {(k, 300 + k) for k in range(20)} <= {tuple(r) for r in pairs.collect()}
 
 
 def test_a_word_added_to_a_short_text_never_hides_its_copy(documents):

@@ -258,6 +258,13 @@ def _sharing_rare(placed: DataFrame, percent: int) -> DataFrame:
             .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
 
 
+def exact_candidates(texts: DataFrame, found: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``texts``, not connected in ``found``, with every one that reaches the similarity."""
+    rarest = texts.mapInArrow(_rarest(width, percent, _commonness(texts, width)),
+                              "doc_id long, left long, n_shingles long, band long")
+    return _sharing_rare(_placed(store_and_read(rarest, "near-rarest"), found), percent)
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
@@ -292,10 +299,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     short = leaders.filter(F.col("n_shingles") * percent < 100 * SHORT_SET)
     apart = placed.filter(large).select("doc_id").union(short.select("doc_id")).distinct()
     texts = store_and_read(documents.join(apart, "doc_id"), "near-apart")
-    rarest = texts.mapInArrow(_rarest(shingle_words, percent, _commonness(texts, shingle_words)),
-                              "doc_id long, left long, n_shingles long, band long")
-    pairs = _sharing_rare(_placed(store_and_read(rarest, "near-rarest"), found), percent)
-    new = _links(pairs, leaders, documents, shingle_words, percent)
+    new = _links(exact_candidates(texts, found, shingle_words, percent), leaders, documents, shingle_words, percent)
     found = connected_components(found.toDF("a", "b").union(new), "a", "b")
     found = found.withColumnRenamed("id", "first_id")
 
