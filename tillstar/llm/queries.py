@@ -10,11 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import (decontamination, kd_shards, near_duplicates, private_data, quality_votes, site_lines,
-                          source_mix, token_files, toxicity, web_archives)
+from tillstar.llm import (decontamination, example_packing, kd_shards, near_duplicates, private_data, quality_votes,
+                          ranked_search, site_lines, source_mix, token_alignment, token_files, toxicity, web_archives)
 from tillstar.sources.storage import store_and_read
 
 END_ID = 2
+EXAMPLE_END_ID = 1
+SPECIAL_IDS = {"<|endoftext|>": 50256}
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 24
 
@@ -48,7 +50,7 @@ def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, a checksum of the plain matches, and all spans."""
     found = private_data.find_private_data(_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    counts = [F.expr(f"size(filter(base, s -> s.kind = {k}))").cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(private_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2("base_text", 256).alias("base_sha256"), F.col("text").alias("spans"))
 
@@ -102,3 +104,22 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(goals.drop("source"), "source_key")
             .select("doc_id", F.col("mix.size").alias("size"), "source_size", "target",
                     (F.col("mix.size") * F.col("copies")).alias("taken"), "source", "copies"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of at most 2048 tokens, and list their pieces."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    packed = example_packing.pack_examples(_table(spark, tables_dir, "documents"), ranks, EXAMPLE_END_ID, SPECIAL_IDS)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their pairs are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                                        os.path.join(folder, "piece_bpe_32k.model"))
