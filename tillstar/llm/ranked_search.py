@@ -158,7 +158,7 @@ def _rank_block(documents: DataFrame, texts: list[str | None], places: int) -> D
     vectors = store_and_read(
         counted.filter(F.size("terms") > 0)
         .mapInArrow(_weigher(weights, with_terms, words), "doc_id long, length double, terms array<int>, values array<long>")
-        .repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")), "search-vectors")
+        .repartitionByRange(F.desc("length"), "doc_id").sortWithinPartitions(F.desc("length")), "search-vectors")
     share = min(1.0, LONGEST / max(with_terms, 1))
     long_enough = vectors.agg(F.percentile_approx("length", 1 - share)).first()[0] or 0.0
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
