@@ -8,11 +8,12 @@ corrected for registers that agree by chance, discards hopeless candidates, and
 the rest are confirmed on their full shingle sets.
 
 No pairs are formed inside a group.  Documents with equal shingle sets are
-represented by one of them.  First each band compares one document with all its
-others.  What then remains apart in bands of up to 64 documents is compared pair
-by pair.  Larger bands go on in rounds: each picks another document at random and
-compares it with those that aren't connected to it yet, until a round finds no
-link.  That connects most of a group cheaply.
+represented by one of them.  First each band names one of its documents, and every
+other document is compared with the one that most of its bands name.  What then
+remains apart in bands of up to 64 documents is compared pair by pair.  Larger
+bands go on in rounds: each names another document at random, and those that
+aren't connected to it yet are compared as before, until a round finds no link.
+So a round compares each document once, however large its group is.
 
 The documents of larger bands that are still apart then get exact candidates, and so
 do short ones: with few shingles most buckets are empty and borrow, so bands fail together.
@@ -159,18 +160,23 @@ def _confirmed(width: int, percent: int):
     return run
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def _gathered(ids: DataFrame, leaders: DataFrame, documents: DataFrame) -> DataFrame:
+    """Texts and registers of the documents ``ids``, stored once for all comparisons to come."""
+    ids = ids.select("doc_id").distinct()
+    return store_and_read(documents.join(ids, "doc_id").join(leaders.select("doc_id", "n_shingles", "registers"), "doc_id"),
+                          "near-texts")
+
+
+def _links(pairs: DataFrame, gathered: DataFrame, width: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) that really reach the similarity."""
-    sides = [sketches.select(F.col("doc_id").alias(x), F.col("registers").alias(f"registers_{x}"),
-                             F.col("n_shingles").alias(f"n_{x}")) for x in "ab"]
-    likely = store_and_read(pairs.join(sides[0], "a").join(sides[1], "b")
+    def side(x: str, column: str) -> DataFrame:
+        size = [F.col("n_shingles").alias(f"n_{x}")] if column == "registers" else []
+        return gathered.select(F.col("doc_id").alias(x), F.col(column).alias(f"{column}_{x}"), *size)
+
+    likely = store_and_read(pairs.join(side("b", "registers"), "b").join(side("a", "registers"), "a")
                             .mapInPandas(_plausible(percent / 100), "a long, b long"), "near-candidates")
-    involved = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = store_and_read(documents.select("doc_id", "text").join(involved, "doc_id"), "near-texts")
-    sides = [texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
-    confirmed = (likely.join(sides[1], "b").join(sides[0], "a")
-                 .mapInArrow(_confirmed(width, percent), "a long, b long"))
-    return store_and_read(confirmed, "near-links")
+    return store_and_read(likely.join(side("b", "text"), "b").join(side("a", "text"), "a")
+                          .mapInArrow(_confirmed(width, percent), "a long, b long"), "near-links")
 
 
 def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -182,16 +188,16 @@ def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _with_leader(placed: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of one random document a of each band and those not connected to it.
+    """A pair (a, b) for each document b: of the random leaders of its bands that it isn't connected to, the most frequent.
 
-    At first all bands of a group agree on its leader, so each member meets it once; later turns
-    try a different one in each band.
+    At first all bands of a group agree on its leader; later turns try a different one in each band.
     """
     luck = F.xxhash64("doc_id", F.lit(turn), *(["band"] if turn else []))
     leader = placed.groupBy("band").agg(
         F.min(F.struct(luck, F.col("doc_id").alias("a"), F.col("part").alias("own"))).alias("leader"))
-    return (placed.join(leader.select("band", "leader.a", "leader.own"), "band").filter("part != own")
-            .select("a", F.col("doc_id").alias("b")).distinct())
+    named = placed.join(leader.select("band", "leader.a", "leader.own"), "band").filter("part != own")
+    return (named.groupBy(F.col("doc_id").alias("b"), "a").agg(F.count("*").alias("times"))
+            .groupBy("b").agg(F.max_by("a", F.struct("times", F.xxhash64("a"))).alias("a")).select("a", "b"))
 
 
 def _across(placed: DataFrame, percent: int) -> DataFrame:
@@ -275,35 +281,36 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = store_and_read(documents.mapInArrow(_sketches(shingle_words), _SKETCH), "near-sketches")
-    firsts = store_and_read(
-        sketches.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id")), "near-firsts")
-    leaders = sketches.join(firsts.select(F.col("first_id").alias("doc_id"), F.col("digest").alias("own")),
-                            "doc_id").filter("digest = own").drop("own")
+    known = sketches.filter("digest IS NOT NULL AND doc_id IS NOT NULL")
+    several = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    copies = store_and_read(known.select("doc_id", "digest").join(several.filter("first_id < last_id"), "digest")
+                            .filter("doc_id != first_id").select("doc_id", "digest", "first_id").distinct(), "near-copies")
+    leaders = store_and_read(known.join(copies, ["doc_id", "digest"], "left_anti").drop("digest"), "near-leaders")
 
     banded = leaders.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
     members = store_and_read(banded.join(shared, "band"), "near-bands")
+    gathered = _gathered(members, leaders, documents)
     pairs = _with_leader(members.withColumn("part", F.col("doc_id")), 0)
-    found = connected_components(_links(pairs, leaders, documents, shingle_words, percent), "a", "b")
+    found = connected_components(_links(pairs, gathered, shingle_words, percent), "a", "b")
     turn, small, large = 1, F.col("members") <= SMALL_BAND, F.col("members") > SMALL_BAND
     while True:
         placed = _placed(members if turn == 1 else members.filter(large), found)
         pairs = _with_leader(placed.filter(large), turn)
         if turn == 1:
             pairs = pairs.union(_across(placed.filter(small), percent)).distinct()
-        new = _links(pairs, leaders, documents, shingle_words, percent)
+        new = _links(pairs, gathered, shingle_words, percent)
         if new.isEmpty():
             break
         found, turn = connected_components(found.toDF("a", "b").union(new), "a", "b"), turn + 1
     short = leaders.filter(F.col("n_shingles") * percent < 100 * SHORT_SET)
-    apart = placed.filter(large).select("doc_id").union(short.select("doc_id")).distinct()
-    texts = store_and_read(documents.join(apart, "doc_id"), "near-apart")
-    new = _links(exact_candidates(texts, found, shingle_words, percent), leaders, documents, shingle_words, percent)
+    apart = _gathered(placed.filter(large).select("doc_id").union(short.select("doc_id")), leaders, documents)
+    new = _links(exact_candidates(apart, found, shingle_words, percent), apart, shingle_words, percent)
     found = connected_components(found.toDF("a", "b").union(new), "a", "b")
     found = found.withColumnRenamed("id", "first_id")
 
-    return (sketches.select("doc_id", "n_shingles", "digest").join(firsts, "digest", "left")
+    return (sketches.select("doc_id", "n_shingles", "digest").join(copies, ["doc_id", "digest"], "left")
+            .withColumn("first_id", F.when(F.col("digest").isNotNull(), F.coalesce("first_id", "doc_id")))
             .join(found, "first_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "first_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",
