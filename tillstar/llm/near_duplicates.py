@@ -8,18 +8,16 @@ corrected for registers that agree by chance, discards hopeless candidates, and
 the rest are confirmed on their full shingle sets.
 
 No pairs are formed inside a group.  Documents with equal shingle sets are
-represented by one of them.  First each band names one of its documents, and every
-other document is compared with the one that most of its bands name.  What then
-remains apart in bands of up to 64 documents is compared pair by pair.  Larger
-bands go on in rounds: each names another document at random, and those that
-aren't connected to it yet are compared as before, until a round finds no link.
-So a round compares each document once, however large its group is.
-
-The documents of larger bands that are still apart then get exact candidates, and so
+represented by one of them.  In each round every band names one of its documents
+at random, and every other document is compared with the one that most of its bands
+name.  So a round compares each document once, however large its group is.  Rounds
+end when they hardly connect anything any more.
+
+Documents that share a band but are still apart then get exact candidates, and so
 do short ones: with few shingles most buckets are empty and borrow, so bands fail together.
 With all shingles in one order, rare ones first, two sets can reach the
 similarity only if they share one of their first few shingles, with enough others
-after it.  So no link between them is missed, however large their bands are.
+after it.  So no link between them is missed.
 
 Two sets with similarity ``s`` share one of the 42 bands with probability
 ``1 - (1 - s**6)**42``: 0.999997 at 0.8 and more above it.  That holds from about 60
@@ -48,7 +46,7 @@ from tillstar.sources.storage import store_and_read
 BUCKET_BITS = 8
 MANTISSA_BITS = 10
 BAND_WIDTH = 6
-SMALL_BAND = 64
+WORTHWHILE = 0.02  # share of the documents that a round must connect for another to follow
 SHORT_SET = 60
 ORDER_BITS = 20
 ORDER_SAMPLE = 20_000  # documents whose shingles are counted to tell rare from common ones
@@ -105,11 +103,11 @@ def chance_agreement(n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
 
 
 def upper_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """Collision-corrected Jaccard estimates of sketch pairs plus six standard errors."""
+    """Collision-corrected Jaccard estimates of sketch pairs plus five standard errors."""
     used = np.maximum(((a != 0) | (b != 0)).sum(1), 1)
     agree = ((a == b) & (a != 0)).sum(1) / used
     chance = chance_agreement(n_a, n_b)
-    return (agree - chance) / (1 - chance) + 6 * np.sqrt(0.16 / used) + 1 / used
+    return (agree - chance) / (1 - chance) + 5 * np.sqrt(0.16 / used) + 1 / used
 
 
 def _sketches(width: int):
@@ -200,14 +198,6 @@ def _with_leader(placed: DataFrame, turn: int) -> DataFrame:
             .groupBy("b").agg(F.max_by("a", F.struct("times", F.xxhash64("a"))).alias("a")).select("a", "b"))
 
 
-def _across(placed: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of a band that aren't connected yet and don't differ too much in size."""
-    one, other = (placed.select("band", F.col("doc_id").alias(x), F.col("part").alias(f"part_{x}"),
-                                F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
-    return (one.join(other, "band").filter("a < b AND part_a != part_b")
-            .filter(F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")).select("a", "b").distinct())
-
-
 def _counts(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = WordHashes(), np.zeros(1 << ORDER_BITS, np.int64)
@@ -288,23 +278,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     leaders = store_and_read(known.join(copies, ["doc_id", "digest"], "left_anti").drop("digest"), "near-leaders")
 
     banded = leaders.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     members = store_and_read(banded.join(shared, "band"), "near-bands")
     gathered = _gathered(members, leaders, documents)
-    pairs = _with_leader(members.withColumn("part", F.col("doc_id")), 0)
-    found = connected_components(_links(pairs, gathered, shingle_words, percent), "a", "b")
-    turn, small, large = 1, F.col("members") <= SMALL_BAND, F.col("members") > SMALL_BAND
+    placed, found, turn = members.withColumn("part", F.col("doc_id")), None, 0
     while True:
-        placed = _placed(members if turn == 1 else members.filter(large), found)
-        pairs = _with_leader(placed.filter(large), turn)
-        if turn == 1:
-            pairs = pairs.union(_across(placed.filter(small), percent)).distinct()
-        new = _links(pairs, gathered, shingle_words, percent)
-        if new.isEmpty():
+        new = _links(_with_leader(placed, turn), gathered, shingle_words, percent)
+        found = connected_components(found.toDF("a", "b").union(new) if found else new, "a", "b")
+        placed, turn = _placed(members, found), turn + 1
+        if new.count() <= WORTHWHILE * gathered.count():
             break
-        found, turn = connected_components(found.toDF("a", "b").union(new), "a", "b"), turn + 1
     short = leaders.filter(F.col("n_shingles") * percent < 100 * SHORT_SET)
-    apart = _gathered(placed.filter(large).select("doc_id").union(short.select("doc_id")), leaders, documents)
+    apart = _gathered(placed.select("doc_id").union(short.select("doc_id")), leaders, documents)
     new = _links(exact_candidates(apart, found, shingle_words, percent), apart, shingle_words, percent)
     found = connected_components(found.toDF("a", "b").union(new), "a", "b")
     found = found.withColumnRenamed("id", "first_id")
