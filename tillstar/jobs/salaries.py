@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.profile import column_info, describe_columns
 from tillstar.plans import salaries as plan
+from tillstar.plans.person_links import link_people
 from tillstar.sources import api_pages
 from tillstar.sources.tables import read_table
 
@@ -81,6 +82,11 @@ def salary_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.salary_year_over_year(salary_ingest(spark, tables_dir))
 
 
+def salary_person_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every salary record with the person it belongs to across disclosure years."""
+    return link_people(salary_ingest(spark, tables_dir))
+
+
 def employer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.employer_name_variants(salary_ingest(spark, tables_dir))
 
