@@ -5,15 +5,11 @@ from tillstar.plans.equivalent_sql import equivalent_sql
 
 from compare import assert_same_rows, duckdb_rows
 
-CHAIN = ["conversion_sequence", "order_details", "weekly_customer_orders", "elapsed_weeks"]
 
-
-@pytest.mark.parametrize("name", CHAIN)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_chain_matches_sql(spark, data_root, name, folder):
+def test_elapsed_weeks_match_sql(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
-    df = getattr(jobs, name)(spark, tables)
-    assert_same_rows(df, equivalent_sql(name), tables)
+    assert_same_rows(jobs.elapsed_weeks(spark, tables), equivalent_sql("elapsed_weeks"), tables)
 
 
 def test_customer_360_sorted_and_typed(spark, sf001):

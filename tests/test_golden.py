@@ -128,3 +128,41 @@ def test_customer_360_quirks(spark):
         (100, 2, 2, None, "2022-W05", 3, "10.00", "10.00", "25.00", "95.00", 2, 3),
         (200, 4, 2, 6, "2022-W04", 1, None, "0.00", None, None, None, None),
         (200, 4, 2, 6, "2022-W05", 2, "60.00", "60.00", "60.00", "60.00", 1, 1)]
+
+
+def plain(df):
+    """All rows in order, with decimals and dates as text."""
+    return sorted((tuple(str(v) if isinstance(v, (D, dt.date)) else v for v in r) for r in df.collect()), key=str)
+
+
+def test_conversions_know_the_next_one(spark):
+    conv, _, cust, _, dates = _star(spark)
+    assert plain(customers.conversion_sequence(conv, cust, dates).select(
+        "customer_id", "conversion_id", "recurrence", "conversion_week", "next_conversion_date", "next_conversion_week")) == [
+        (100, 1, 1, "2022-W01", "2022-01-18", "2022-W03"), (100, 2, 2, "2022-W03", None, None),
+        (200, 3, 1, "2022-W04", "2022-01-26", "2022-W04"), (200, 4, 2, "2022-W04", None, None)]
+
+
+def test_orders_without_a_known_product_count_only_in_the_weekly_sums(spark):
+    _, orders, cust, prod, dates = _star(spark)
+    assert plain(customers.order_details(orders, cust, prod, dates).select(
+        "customer_id", "order_number", "order_week", "order_product", "order_price_paid")) == [
+        (100, 1, "2022-W01", "Box", "40.00"), (100, 2, "2022-W01", "Box", "30.00"), (100, 4, "2022-W05", "Box", "10.00"),
+        (200, 5, "2022-W01", "Box", "25.00"), (200, 6, "2022-W05", "Box", "60.00"), (300, 7, "2022-W02", "Box", "5.00")]
+    assert plain(customers.weekly_customer_orders(orders, cust, dates)) == [
+        (100, "2022-W01", 1, "80.00", "10.00", "70.00"), (100, "2022-W04", 1, "20.00", "5.00", "15.00"),
+        (100, "2022-W05", 1, "10.00", "0.00", "10.00"), (200, "2022-W01", 1, "25.00", "0.00", "25.00"),
+        (200, "2022-W05", 1, "60.00", "0.00", "60.00"), (300, "2022-W02", 1, "5.00", "0.00", "5.00")]
+
+
+def test_summaries_of_the_weekly_view(spark):
+    view = customers.customer_360(*_star(spark), as_of=dt.date(2022, 2, 2))
+    assert plain(customers.cohort_weekly_retention(view)) == [
+        ("2022-W01", 1, 1, 1, 1.0), ("2022-W01", 2, 1, 0, 0.0), ("2022-W03", 1, 1, 0, 0.0), ("2022-W03", 2, 1, 1, 1.0),
+        ("2022-W03", 3, 1, 1, 1.0), ("2022-W04", 1, 1, 0, 0.0), ("2022-W04", 2, 1, 1, 1.0)]
+    assert plain(customers.conversion_channel_retention(view)) == [
+        ("email", 1, 2, 0, 0.0), ("email", 2, 2, 2, 1.0), ("email", 3, 1, 1, 1.0), ("web", 1, 1, 1, 1.0), ("web", 2, 1, 0, 0.0)]
+    assert plain(customers.conversion_channel_revenue(view)) == [
+        ("email", "reactivation", 2, 5, 3, "85.00"), ("web", "activation", 1, 2, 1, "70.00")]
+    assert plain(customers.customer_lifetime_summary(view)) == [
+        (100, 2, "2022-01-04", 5, 3, "95.00"), (200, 1, "2022-01-26", 2, 1, "60.00")]

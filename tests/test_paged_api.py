@@ -114,3 +114,12 @@ def test_a_page_that_stays_bad_fails(monkeypatch):
     reader = _reader(monkeypatch, lambda *request: (503, "busy"), max_rows="4", retries="2")
     with pytest.raises(RuntimeError, match="stayed bad after 3 attempts"):
         _rows(reader)
+
+
+def test_an_empty_page_before_the_promised_end_fails(spark, scratch):
+    os.makedirs(f"{scratch}/res")
+    body = {"success": True, "result": {"records": RECORDS[:2], "offset": 0, "total": 5}}
+    with open(f"{scratch}/res/0.json", "w") as f:
+        json.dump(body, f)
+    with pytest.raises(Exception, match="more rows should follow"):
+        read_paged_api(spark, scratch, "res", page_size=2, fetcher=FETCHER).collect()

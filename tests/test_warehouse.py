@@ -49,3 +49,39 @@ def test_invalid_text_fails_before_the_database_is_reached(spark):
     rows = spark.createDataFrame([("far too long",)], "name string")
     with pytest.raises(Exception, match="name longer than 5 characters"):
         replace_jdbc_table(rows, "people", {"name": "VARCHAR(5)"}, "jdbc:nowhere:there")
+
+
+class Recorded:
+    """Made up for the test: notes what a database connection is asked to do, and fails at one statement."""
+
+    def __init__(self, log, fails_at=None):
+        self.log, self.fails_at = log, fails_at
+
+    def createStatement(self):
+        return self
+
+    def execute(self, sql):
+        self.log.append(sql)
+        if self.fails_at and self.fails_at in sql:
+            raise RuntimeError("refused")
+
+    def __getattr__(self, name):
+        return lambda *args: self.log.append(name)
+
+
+@pytest.mark.parametrize("fails_at", [None, "RENAME"])
+def test_a_database_table_is_exchanged_in_one_transaction(spark, fails_at):
+    log = []
+    def replace():
+        replace_jdbc_table(spark.range(3).toDF("k"), "star.people", {"k": "INT"}, "jdbc:made:up",
+                           write=lambda rows, table, *_: log.append(f"WRITE {rows.count()} {table}"),
+                           connect=lambda *_: Recorded(log, fails_at))
+    if fails_at:
+        with pytest.raises(RuntimeError, match="refused"):
+            replace()
+    else:
+        replace()
+    staging = log[0].split()[2]
+    begun = [f"WRITE 3 {staging}", "setAutoCommit", "DROP TABLE IF EXISTS star.people", f"ALTER TABLE {staging} RENAME TO people"]
+    undone = ["rollback", "close", "setAutoCommit", f"DROP TABLE IF EXISTS {staging}", "commit", "close"]
+    assert log == begun + (undone if fails_at else ["commit", "close"])

@@ -31,6 +31,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from dataclasses import dataclass
+from hashlib import blake2b
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,14 +43,23 @@ from tillstar.sources.storage import path_exists
 from tillstar.sources.tables import SALARY_PAGES
 
 
-def http_get(url: str, params: dict, timeout: float) -> tuple[int, str]:
-    """Unauthenticated GET; returns (status, body text) and never raises on HTTP errors."""
+def http_get(url: str, params: dict, timeout: float) -> tuple[int, str] | tuple[int, str, float]:
+    """Unauthenticated GET; returns (status, body text) and never raises on HTTP errors.
+
+    If the server says how many seconds to wait before the next request, they come third.
+    """
     full = f"{url}?{urllib.parse.urlencode(params)}"
     try:
         with urllib.request.urlopen(full, timeout=timeout) as response:
             return response.status, response.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
+        body, wait = err.read().decode("utf-8", errors="replace"), err.headers.get("Retry-After", "")
+        return (err.code, body, float(wait)) if wait.isdecimal() else (err.code, body)
+
+
+def page_key(resource_id: str, offset: int, fetched: dt.datetime) -> int:
+    """A key for one fetch of one page, whatever else is fetched at the same moment."""
+    return int.from_bytes(blake2b(f"{resource_id} {offset} {fetched.isoformat()}".encode(), digest_size=8).digest()) >> 1
 
 
 def directory_fetcher(url: str, params: dict, timeout: float) -> tuple[int, str]:
@@ -86,6 +96,7 @@ def _records(text: str) -> list | None:
 class RowRange(InputPartition):
     start: int
     end: int
+    promised: bool = False  # the API has said that it has all these rows
 
 
 class _Settings:
@@ -108,14 +119,15 @@ class _Settings:
         params = {"resource_id": self.resource_id, "limit": limit or self.page_size, "offset": offset}
         status, text, records = 0, "", None
         for attempt in range(self.retries + 1):
+            wait = [0.0]
             try:
-                status, text = fetcher(self.url, params, self.timeout)
+                status, text, *wait = fetcher(self.url, params, self.timeout)
             except OSError as err:
                 status, text = 0, str(err)
             records = _records(text) if status == 200 else None
             if records is not None:
                 return status, text, records
-            time.sleep(min(30.0, 0.5 * 2 ** attempt))
+            time.sleep(max(min(30.0, 0.5 * 2 ** attempt), *wait, 0.0))
         raise RuntimeError(f"page at offset {offset} of {self.resource_id} stayed bad "
                            f"after {self.retries + 1} attempts (last status {status})")
 
@@ -124,41 +136,42 @@ class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.settings = _Settings(options)
 
-    def _end(self) -> int:
-        """A row at or after the end of the data; reading stops at the first empty page."""
+    def _end(self) -> tuple[int, bool]:
+        """A row at or after the end of the data, and whether the API promises all rows before it."""
         s = self.settings
         if s.max_rows is not None:
-            return s.start + s.max_rows
+            return s.start + s.max_rows, False
         _, text, records = s.fetch(s.start)
         total = (json.loads(text).get("result") or {}).get("total")
         if isinstance(total, int):
-            return max(total, s.start)
+            return max(total, s.start), True
         if not records:
-            return s.start
+            return s.start, False
         low, high = 0, 1  # page low has records; find one that has none
         while s.fetch(s.start + high * s.page_size)[2]:
             low, high = high, high * 2
         while high - low > 1:
             middle = (low + high) // 2
             low, high = (middle, high) if s.fetch(s.start + middle * s.page_size)[2] else (low, middle)
-        return s.start + high * s.page_size
+        return s.start + high * s.page_size, False
 
     def partitions(self):
         s = self.settings
-        end, step = self._end(), max(1, s.pages_per_partition) * s.page_size
+        (end, promised), step = self._end(), max(1, s.pages_per_partition) * s.page_size
         wanted = [(max(a, s.start), end if b is None else min(b, end)) for a, b in s.ranges or [(s.start, None)]]
-        return [RowRange(k, min(k + step, b)) for a, b in wanted for k in range(a, b, step)] or [RowRange(0, 0)]
+        return [RowRange(k, min(k + step, b), promised) for a, b in wanted for k in range(a, b, step)] or [RowRange(0, 0)]
 
     def read(self, partition: RowRange):
         s, offset = self.settings, partition.start
         while offset < partition.end:
             limit = min(s.page_size, partition.end - offset)
             status, text, records = s.fetch(offset, limit)
+            if not records and partition.promised:
+                raise RuntimeError(f"page at offset {offset} of {s.resource_id} is empty, though more rows should follow")
             if not records:
                 break
             fetched = dt.datetime.now()
-            page_id = int(fetched.timestamp() * 1000) * 1_000_000 + offset % 1_000_000
-            yield (page_id, s.resource_id, offset, limit, fetched, status, text)
+            yield (page_key(s.resource_id, offset, fetched), s.resource_id, offset, limit, fetched, status, text)
             offset += len(records)
 
 
