@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from tillstar.llm.byte_tokens import WordEncoder
 from tillstar.llm.files import open_file, whole_file
 from tillstar.llm.id_coder import frequencies, pack, unpack
 from tillstar.sources.storage import new_run_dir, store_and_read
@@ -38,7 +38,7 @@ _BLOCK = np.dtype([("ids", "<u4"), ("checksum", "<u4"), ("bytes", "<u4")])
 class _Words(dict):
     """Numbers words as they come up, and keeps the token ids of each."""
 
-    def __init__(self, tokenizer: Tokenizer, end_id: int):
+    def __init__(self, tokenizer: WordEncoder, end_id: int):
         super().__init__()
         self.tokenizer = tokenizer
         self.new: list[bytes] = []
@@ -58,12 +58,10 @@ class _Words(dict):
             numbers.append(np.fromiter(map(self.__getitem__, found), np.int64, len(found)))
             numbers.append(np.zeros(1, np.int64))
         if self.new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in self.new], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+            coded, sizes = self.tokenizer.encode([w.decode("utf-8", "replace") for w in self.new])
             self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes) - sizes)
             self.sizes = np.append(self.sizes, sizes)
-            self.flat = np.append(self.flat, np.array([i for c in coded for i in c], np.uint16))
+            self.flat = np.append(self.flat, coded.astype(np.uint16))
             self.new = []
         words = np.concatenate([np.zeros(0, np.int64), *numbers])
         sizes = self.sizes.take(words)
@@ -111,7 +109,7 @@ def _writer(folder: str, tokenizer_json: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; sharing out words costs more than it saves
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}.ids"
-        words = _Words(Tokenizer.from_str(tokenizer_json), end_id)
+        words = _Words(WordEncoder(tokenizer_json), end_id)
         documents = total = 0
         with whole_file(path) as out:
             held: list = []
