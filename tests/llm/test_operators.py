@@ -211,9 +211,23 @@ def test_passages_are_found_despite_substitutions(documents, spark):
             (3, prose(4, 200)), (4, None), (5, ""), (6, items[2][1].upper()), (6, items[2][1].upper()), (7, "too short")]
     found = decontamination.find_passages(documents(rows), benchmark)
     assert sorted((r.doc_id, r.item_id, r.matched_words, r.start_word) for r in found.collect()) == [
-        (1, 0, 30, 50), (2, 1, 27, 9), (6, 2, 30, 0), (6, 2, 30, 0)]
+        (1, 0, 30, 50), (2, 1, 27, 9), (6, 2, 30, 0), (6, 2, 30, 0), (7, 8, 2, 0)]
     clean = decontamination.without_benchmark(documents(rows), benchmark)
-    assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 7] and clean.columns == documents([]).columns
+    assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5] and clean.columns == documents([]).columns
+
+
+def test_regular_substitutions_and_short_items(documents, spark):
+    item, short = prose(7, 24).split(), prose(8, 6)
+    def every(n, first):
+        return " ".join("other" if k % n == first else word for k, word in enumerate(item))
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, short), (3, " ")], "item_id long, text string")
+    rows = [(n * 10 + first, f"{prose(n + first, 7)} {every(n, first)} end") for n in (3, 4) for first in range(n)]
+    rows += [(50, f"start {short}"), (51, changed(short, 1, 1)), (52, None), (53, f"{prose(9, 30_000)} {short}")]
+    found = decontamination.find_passages(documents(rows), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [
+        (30, 1), (31, 1), (32, 1), (40, 1), (41, 1), (42, 1), (43, 1), (50, 2), (53, 2)]
+    assert decontamination.find_passages(documents([]), benchmark).count() == 0
+    assert decontamination.find_passages(documents(rows), benchmark.limit(0)).count() == 0
 
 
 # Quality -----------------------------------------------------------------------
