@@ -66,7 +66,7 @@ def base_spans(text: str | None) -> list[tuple[int, int, int]]:
         return []
     found = [(*span, 0) for span in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             found.append((*m.span(), 1))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
