@@ -79,7 +79,7 @@ def weekly_active_customers_approx(spark: SparkSession, tables_dir: str) -> Data
 
 def customer_360_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh a stored view at two rising cut-offs, 2022-06-14 and 2022-06-30: the
-    first run builds the view, the second merges the touched customers."""
+    first run builds the view, the second appends the new weeks."""
     from tillstar.plans import customer_refresh
     from tillstar.sources.storage import new_run_dir
 
