@@ -104,3 +104,10 @@ def sales_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillstar.sources.storage import new_run_dir
 
     return load_star(spark, _lines(spark, tables_dir), new_run_dir(spark, "sales_star"))
+
+
+def upload_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of each month's uploads and of everything uploaded so far, from one stored summary per month."""
+    from tillstar.sources.storage import new_run_dir
+
+    return plan.upload_profile_history(spark, _lines(spark, tables_dir), new_run_dir(spark, "upload_summaries"))

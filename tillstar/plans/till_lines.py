@@ -7,12 +7,13 @@ curates them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import hours_between, in_year, weekday_sunday0
 from tillstar.functions.money import exact_ratio, line_revenue
 from tillstar.functions.text import trim_spaces, upper_key
+from tillstar.operators import column_summaries
 from tillstar.operators.variants import name_variants
 
 LINE_COLUMNS = ["ticket_number", "line_no", "sale_datetime", "sale_date", "article",
@@ -273,3 +274,18 @@ def revenue_change_drivers(lines: DataFrame, prior_year: int, year: int) -> Data
             .withColumn("price_effect", F.when(
                 in_both, F.expr("CAST(revenue_change - volume_effect AS DECIMAL(38,2))")).otherwise(none))
             .withColumn("assortment_effect", F.when(in_both, none).otherwise(F.col("revenue_change"))))
+
+
+def upload_profile_history(spark: SparkSession, uploads: DataFrame, folder: str,
+                           earlier: str | None = None) -> DataFrame:
+    """Column profiles by month of receipt: each month alone, and all uploads until its end.
+
+    Stores one summary per month and column in ``folder``.  Naming the folder
+    of an earlier run continues it without reading its lines again; uploads of
+    a month already summarised are added to that month.
+    """
+    found = column_summaries.summarise(uploads.select(*LINE_COLUMNS), F.trunc("received_at", "month"))
+    if earlier:
+        found = column_summaries.merge(found.unionByName(spark.read.parquet(earlier)))
+    found.write.parquet(folder)
+    return column_summaries.profiles(spark.read.parquet(folder)).withColumnRenamed("load", "load_month")
