@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.plans import bakery
+from tillstar.sources.storage import new_run_dir, store_and_read
 from tillstar.sources.tables import read_table
 
 
@@ -52,28 +54,27 @@ def monthly_order_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bakery.monthly_order_rate(_lines(spark, tables_dir))
 
 
-REPORTS = ["article_price_range", "nth_best_seller", "monthly_top_articles", "large_tickets",
-           "daily_average_revenue", "best_weekday_per_week", "article_peak_times",
-           "monthly_lowest_articles", "article_revenue_share", "monthly_order_rate"]
+BY_LINE = ["large_tickets", "article_peak_times"]
+BY_DAY = ["article_price_range", "nth_best_seller", "monthly_top_articles", "daily_average_revenue",
+          "best_weekday_per_week", "monthly_lowest_articles", "article_revenue_share", "monthly_order_rate"]
+REPORTS = BY_DAY + BY_LINE
 
 
 def bakery_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the ten sales reports over the line table and store each as its own table.
+    """Run the ten sales reports and store each as its own table.
 
-    Each report reads only the columns it needs (Parquet column pruning).  Each report lands in its own
-    folder of a fresh run folder; the result lists report, row count and path,
-    counted from the stored tables.
+    Eight of them share one stored roll-up by article and day; the two that
+    need tickets or minutes read their own lines, so the line table is read
+    three times.  The result lists report, row count and path, counted from
+    the stored tables.
     """
-    from pyspark.sql import functions as F
-
-    from tillstar.sources.storage import new_run_dir
-
     lines = _lines(spark, tables_dir)
+    days = store_and_read(bakery.article_days(lines), "article_days")
     out = new_run_dir(spark, "bakery_reports")
     summary = None
     for name in REPORTS:
         path = f"{out}/{name}"
-        getattr(bakery, name)(lines).write.parquet(path)
+        getattr(bakery, name)(days if name in BY_DAY else lines).write.parquet(path)
         stored = spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(
             F.lit(name).alias("report"), "row_count", F.lit(path).alias("path"))
         summary = stored if summary is None else summary.unionByName(stored)

@@ -8,6 +8,9 @@ and is NULL when either side is NULL.
 
 Calendar filters are half-open timestamp ranges so they reach the Parquet
 scan; grouping keys are derived after the filter.
+
+Reports that look at nothing finer than an article and a day also take the
+much smaller :func:`article_days` roll-up in place of the lines.
 """
 
 from __future__ import annotations
@@ -22,20 +25,46 @@ from tillstar.functions.money import exact_ratio, line_revenue
 from tillstar.operators.ranking import exactly_ranked, top_ranked
 
 
+REVENUE_TYPE = "decimal(33,2)"
+
+
 def _year_month(ts: str = "sale_datetime"):
     return [F.year(ts).alias("sale_year"), F.month(ts).alias("sale_month")]
 
 
+def article_days(lines: DataFrame) -> DataFrame:
+    """Quantity, revenue and price bounds of every article and day.
+
+    ``sale_datetime`` becomes the start of the day.  ``sale_date`` stays apart
+    from it, because a line may carry a date that differs.
+    """
+    price = F.when(F.col("unit_price") != 0, F.col("unit_price"))
+    return (lines.groupBy("article", F.to_date("sale_datetime").cast("timestamp_ntz").alias("sale_datetime"),
+                          "sale_date")
+            .agg(F.sum("quantity").alias("quantity"), F.sum(line_revenue()).alias("revenue"),
+                 F.count(line_revenue()).alias("revenue_lines"),
+                 F.max(price).alias("highest_unit_price"), F.min(price).alias("lowest_unit_price")))
+
+
+def _revenue(lines: DataFrame):
+    """Total revenue of lines or of their roll-up, in the same type."""
+    if "revenue" in lines.columns:
+        return F.sum("revenue").cast(REVENUE_TYPE)
+    return F.sum(line_revenue()).cast(REVENUE_TYPE)
+
+
 def article_price_range(lines: DataFrame) -> DataFrame:
     """Highest and lowest non-zero unit price of every article.
 
     Lines with a zero or NULL price drop out; negative prices stay.  An
     article whose lines all have zero or NULL price is absent.
     """
-    return (lines.where(F.col("unit_price") != 0)
-            .groupBy("article")
-            .agg(F.max("unit_price").alias("highest_unit_price"),
-                 F.min("unit_price").alias("lowest_unit_price"))
+    if "highest_unit_price" in lines.columns:
+        priced, high, low = lines.where("highest_unit_price IS NOT NULL"), "highest_unit_price", "lowest_unit_price"
+    else:
+        priced, high, low = lines.where(F.col("unit_price") != 0), "unit_price", "unit_price"
+    return (priced.groupBy("article")
+            .agg(F.max(high).alias("highest_unit_price"), F.min(low).alias("lowest_unit_price"))
             .orderBy(F.col("article").asc_nulls_last()))
 
 
@@ -54,7 +83,7 @@ def monthly_top_articles(lines: DataFrame, year: int = 2022, k: int = 3) -> Data
     monthly = (lines.where(in_year("sale_datetime", year))
                .groupBy("article", *_year_month())
                .agg(F.sum("quantity").alias("monthly_quantity"),
-                    F.sum(line_revenue()).alias("monthly_sales")))
+                    _revenue(lines).alias("monthly_sales")))
     return top_ranked(monthly, ["sale_year", "sale_month"], "monthly_quantity", k,
                       name="sales_rank")
 
@@ -77,10 +106,10 @@ def daily_average_revenue(lines: DataFrame, year: int = 2022, month: int = 8) ->
     Lines with NULL revenue are left out of the divisor; a day with none has
     a NULL mean.  The mean is computed exactly from the decimal sum and count.
     """
-    revenue = line_revenue()
+    counted = F.sum("revenue_lines") if "revenue_lines" in lines.columns else F.count(line_revenue())
     daily = (lines.where(in_month("sale_datetime", year, month))
              .groupBy(*_year_month(), F.dayofmonth("sale_datetime").alias("sale_day"))
-             .agg(F.sum(revenue).alias("_total"), F.count(revenue).alias("_lines")))
+             .agg(_revenue(lines).alias("_total"), counted.alias("_lines")))
     return daily.select("sale_year", "sale_month", "sale_day",
                         exact_ratio(F.col("_total"), F.col("_lines"), 6)
                         .alias("average_sales_revenue"))
@@ -96,7 +125,7 @@ def best_weekday_per_week(lines: DataFrame) -> DataFrame:
     weekly = (lines.groupBy(*_year_month(),
                             iso_week("sale_datetime").alias("sale_week"),
                             weekday_sunday0("sale_datetime").alias("sale_day"))
-              .agg(F.sum(line_revenue()).alias("sales_revenue")))
+              .agg(_revenue(lines).alias("sales_revenue")))
     best = exactly_ranked(weekly, ["sale_year", "sale_month", "sale_week"],
                           "sales_revenue", 1)
     return (best.select("sale_year", "sale_month", "sale_week", "sale_day", "sales_revenue")
@@ -123,7 +152,7 @@ def monthly_lowest_articles(lines: DataFrame) -> DataFrame:
     number, so it is lowest only when nothing else sold that month.
     """
     monthly = (lines.groupBy("article", *_year_month())
-               .agg(F.sum(line_revenue()).alias("sales_revenue")))
+               .agg(_revenue(lines).alias("sales_revenue")))
     lowest = exactly_ranked(monthly, ["sale_year", "sale_month"], "sales_revenue", 1,
                             descending=False)
     return lowest.select("article", "sale_year", "sale_month", "sales_revenue")
@@ -138,8 +167,8 @@ def article_revenue_share(lines: DataFrame, start: dt.date = dt.date(2022, 1, 1)
     lines, evaluated once.
     """
     kept = lines.where(F.col("sale_date").between(F.lit(start), F.lit(end)))
-    per_article = kept.groupBy("article").agg(F.sum(line_revenue()).alias("_revenue"))
-    total = kept.agg(F.sum(line_revenue())).scalar()
+    per_article = kept.groupBy("article").agg(_revenue(lines).alias("_revenue"))
+    total = kept.agg(_revenue(lines)).scalar()
     return per_article.select(
         "article",
         exact_ratio(F.col("_revenue"), total, 2, multiplier=100)
