@@ -1,9 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tillstar.jobs import customers as jobs
 from tillstar.plans.equivalent_sql import equivalent_sql
 
-from compare import assert_same_rows, duckdb_rows
+from compare import assert_same_rows, duckdb_rows, normalise
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -34,3 +35,20 @@ def test_weekly_active_customers_within_two_percent(spark, sf001):
     assert set(got) == {w for w, _ in exact}
     for week, n in exact:
         assert abs(got[week] - n) <= 0.02 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_summaries_equal_grouping_the_weekly_view(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    view = jobs.customer_360(spark, tables).cache()
+    counts = [F.count("*").alias("customer_weeks"), F.count("grand_total").alias("active_weeks")]
+    by_channel = view.groupBy("conversion_channel", "conversion_type").agg(
+        F.count_distinct("conversion_id").alias("conversions"), *counts, F.sum("total_paid").alias("revenue"))
+    by_customer = view.groupBy("customer_id").agg(
+        F.count_distinct("conversion_id").alias("conversions"), F.min("conversion_date").alias("first_conversion_date"),
+        *counts, F.sum("total_paid").alias("lifetime_paid"))
+    for got, expected in ((jobs.conversion_channel_revenue(spark, tables), by_channel),
+                          (jobs.customer_lifetime_summary(spark, tables), by_customer)):
+        assert got.dtypes == expected.dtypes
+        assert normalise(got.collect()) == normalise(expected.collect())
+    view.unpersist()

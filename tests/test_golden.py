@@ -162,7 +162,8 @@ def test_summaries_of_the_weekly_view(spark):
         ("2022-W03", 3, 1, 1, 1.0), ("2022-W04", 1, 1, 0, 0.0), ("2022-W04", 2, 1, 1, 1.0)]
     assert plain(customers.conversion_channel_retention(view)) == [
         ("email", 1, 2, 0, 0.0), ("email", 2, 2, 2, 1.0), ("email", 3, 1, 1, 1.0), ("web", 1, 1, 1, 1.0), ("web", 2, 1, 0, 0.0)]
-    assert plain(customers.conversion_channel_revenue(view)) == [
+    periods = customers.conversion_periods(*_star(spark), as_of=dt.date(2022, 2, 2))
+    assert plain(customers.conversion_channel_revenue(periods)) == [
         ("email", "reactivation", 2, 5, 3, "85.00"), ("web", "activation", 1, 2, 1, "70.00")]
-    assert plain(customers.customer_lifetime_summary(view)) == [
+    assert plain(customers.customer_lifetime_summary(periods)) == [
         (100, 2, "2022-01-04", 5, 3, "95.00"), (200, 1, "2022-01-26", 2, 1, "60.00")]

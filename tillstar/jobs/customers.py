@@ -56,6 +56,11 @@ def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.customer_360(conv, orders, cust, prod, dates, AS_OF)
 
 
+def _periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, conv, orders, cust, prod, dates = _chain(spark, tables_dir)
+    return plan.conversion_periods(conv, orders, cust, prod, dates, AS_OF)
+
+
 def cohort_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.cohort_weekly_retention(customer_360(spark, tables_dir))
 
@@ -65,11 +70,11 @@ def conversion_channel_retention(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def conversion_channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.conversion_channel_revenue(customer_360(spark, tables_dir))
+    return plan.conversion_channel_revenue(_periods(spark, tables_dir))
 
 
 def customer_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.customer_lifetime_summary(customer_360(spark, tables_dir))
+    return plan.customer_lifetime_summary(_periods(spark, tables_dir))
 
 
 def weekly_active_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
