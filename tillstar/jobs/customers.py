@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans import conversions as derived
 from tillstar.plans import customers as plan
+from tillstar.plans import star_quality
+from tillstar.plans.training_snapshots import training_snapshots
 from tillstar.sources.storage import new_run_dir, store_and_read
 from tillstar.sources.tables import Tables
 
@@ -96,10 +98,17 @@ def customer_360_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tillstar.plans.star_quality import star_integrity_report as report
-
+    """Violations of every check on the star schema, with a warning for each check that finds any."""
     _, conv, orders, cust, prod, dates = _chain(spark, tables_dir)
-    return report(conv, orders, cust, prod, dates)
+    report = store_and_read(star_quality.star_integrity_report(conv, orders, cust, prod, dates), "star_checks")
+    star_quality.enforce(report, warn_above=dict.fromkeys(star_quality.CHECKS, 0))
+    return report
+
+
+def customer_training_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known about each customer at every month end, and what they paid in the 91 days after."""
+    t = Tables(spark, tables_dir)
+    return training_snapshots(t.conversion_facts, t.order_facts, t.customer_dim, AS_OF)
 
 
 def order_facts_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

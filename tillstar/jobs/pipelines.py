@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.operators.profile import describe_columns
 from tillstar.plans import salaries as salary_plan
@@ -44,26 +43,33 @@ def salary_ingest_pipeline(spark: SparkSession, tables_dir: str, out: str | None
     """
     out = out or new_run_dir(spark, "salary_load")
     pages = Tables(spark, tables_dir).salary_pages
-    failed = api_pages.page_validation(pages)
-    failed.write.parquet(f"{out}/failed_fetches")
-    failed = spark.read.parquet(f"{out}/failed_fetches")
+    failed = failed_fetches(spark, tables_dir, f"{out}/failed_fetches", require_every_page)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    # Bodies are parsed once; every later step reads the stored records.
+    records = stored(api_pages.flatten_records(pages), "records")
+    before = stored(describe_columns(records.drop("resource_id", "page_offset"), exact=False), "profile_before")
+    quarantine = stored(salary_plan.record_quarantine(records), "quarantine")
+    typed = stored(salary_plan.salary_ingest(records), "typed")
+    after = stored(describe_columns(typed, exact=True), "profile_after")
+    loaded = replace_catalog_table(spark, typed, table, INGEST_TYPES, root=f"{out}/warehouse")
+    return SalaryLoad(loaded, quarantine, failed, before, after)
+
+
+def failed_fetches(spark: SparkSession, tables_dir: str, out: str | None = None,
+                   require_every_page: bool = True) -> DataFrame:
+    """Store every failed fetch in quarantine; raise if a page has no good fetch (with ``require_every_page``)."""
+    out = out or new_run_dir(spark, "failed_fetches")
+    api_pages.page_validation(Tables(spark, tables_dir).salary_pages).write.parquet(out)
+    failed = spark.read.parquet(out)
     if require_every_page:
-        lost = failed.where(~F.col("recovered")).select("resource_id", "page_offset").distinct()
-        missing = lost.limit(5).collect()
+        missing = failed.where("NOT recovered").select("resource_id", "page_offset").distinct().limit(5).collect()
         if missing:
             raise RuntimeError(f"pages without a good fetch: {[tuple(r) for r in missing]}")
-    records = api_pages.flatten_records(pages)
-    describe_columns(records.drop("resource_id", "page_offset"), exact=False).write.parquet(
-        f"{out}/profile_before")
-    salary_plan.record_quarantine(records).write.parquet(f"{out}/quarantine")
-    typed = salary_plan.salary_ingest(records)
-    typed.write.parquet(f"{out}/typed")
-    typed = spark.read.parquet(f"{out}/typed")
-    describe_columns(typed, exact=True).write.parquet(f"{out}/profile_after")
-    loaded = replace_catalog_table(spark, typed, table, INGEST_TYPES, root=f"{out}/warehouse")
-    return SalaryLoad(loaded, spark.read.parquet(f"{out}/quarantine"), failed,
-                      spark.read.parquet(f"{out}/profile_before"),
-                      spark.read.parquet(f"{out}/profile_after"))
+    return failed
 
 
 def till_line_curation(spark: SparkSession, tables_dir: str,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators import baskets
 from tillstar.operators.profile import column_info, describe_columns
 from tillstar.plans import till_lines as plan
+from tillstar.plans.restatements import restatements
 from tillstar.sources.tables import read_table
 
 
@@ -84,13 +85,16 @@ def article_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame
     return baskets.article_pair_cooccurrence(_lines(spark, tables_dir), 0.002)
 
 
-def sales_lines_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the uploaded till lines into a curated table of latest line versions, partitioned by sale month."""
+def sales_lines_upsert(spark: SparkSession, tables_dir: str, earlier: str | None = None) -> DataFrame:
+    """Merge the uploaded till lines into a curated table of latest line versions, partitioned by sale month.
+
+    ``earlier`` is the folder of the curated table so far; without it a new table begins.
+    """
     from tillstar.sinks.tables import merge_line_uploads
     from tillstar.sources.storage import new_run_dir
 
     return merge_line_uploads(spark, _lines(spark, tables_dir),
-                              new_run_dir(spark, "curated_lines"))
+                              new_run_dir(spark, "curated_lines"), spark.read.parquet(earlier) if earlier else None)
 
 
 def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +102,11 @@ def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.revenue_change_drivers(_lines(spark, tables_dir), 2021, 2022)
 
 
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's revenue changed at later month ends, as late lines and corrections arrived."""
+    return restatements(_lines(spark, tables_dir))
+
+
 def sales_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the uploaded till lines into a new sales star and read its sales back."""
     from tillstar.plans.sales_star import load_star
