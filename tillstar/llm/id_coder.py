@@ -2,12 +2,13 @@
 
 Ids are cut into blocks.  Order 2 (the two ids before) and order 1 (the last
 id) each propose one next id, with a confidence that follows how often that
-proposal has come true in the block.  Order 0 gives every id its frequency in
+proposal has come true in the block; how much of the distribution a confidence
+claims is learned in the block too.  Order 0 gives every id its frequency in
 the whole sequence.  The three are mixed into one distribution, and a range
 coder spends the matching number of bits.
 
-Every block starts from empty order-1 and order-2 models and carries a
-checksum, so with the frequency table any block is decoded on its own.  That
+Every block starts from empty order-1 and order-2 models and the same first
+claims, and carries a checksum, so with the frequency table any block is decoded on its own.  That
 also lets NumPy advance many blocks side by side, one id of each at a step.
 
 Ids must lie in 0 to 65535.
@@ -20,11 +21,13 @@ import zlib
 import numpy as np
 
 BLOCK = 8192
-_SLOTS = 1024  # remembered contexts per order and block
+_SLOT_BITS = 10
+_SLOTS = 1 << _SLOT_BITS  # remembered contexts per order and block
 _ONE = 1 << 16  # shares of the distribution add up to this
-# Share that an order claims for its proposal after 0 to 7 recent successes.
+# Share that an order first claims for its proposal after 0 to 7 recent successes.
 _CLAIM_1 = (np.array([0.02, 0.12, 0.25, 0.38, 0.5, 0.6, 0.7, 0.85]) * _ONE).astype(np.int32)
 _CLAIM_2 = (np.array([0.05, 0.4, 0.6, 0.72, 0.8, 0.86, 0.9, 0.95]) * _ONE).astype(np.int32)
+_LEAST, _MOST = np.int32(64), np.int32(65000)  # claims stay within these, so every id keeps a part
 _HALF = np.uint64(0xFFFFFFFF)
 _WORD = np.uint64(32)
 
@@ -52,17 +55,23 @@ class _Proposals:
 
     def __init__(self, lanes: int, claims: np.ndarray):
         self.table = np.zeros(lanes * _SLOTS, np.int32)
-        self.claims = claims
+        self.claims = np.tile(claims, lanes)
 
     def at(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         self.slots = slots
         self.found = self.table.take(slots)
         self.record = self.found & 7
         self.ids = self.found >> 3
-        return self.ids, self.claims.take(self.record)
+        self.level = (slots >> _SLOT_BITS << 3) + self.record
+        self.claim = self.claims.take(self.level)
+        return self.ids, self.claim
 
-    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        """A success counts one up, a failure halves the count; at 0 the new id takes over."""
+    def learn(self, ids: np.ndarray, hit: np.ndarray, asked: np.ndarray | bool = True) -> None:
+        """A success counts one up, a failure halves the count; at 0 the new id takes over.
+
+        The claim of that count moves towards what happened, if the order was ``asked``.
+        """
+        self.claims[self.level] = self.claim + (np.where(hit, _MOST, _LEAST) - self.claim >> 5) * asked
         missed = np.where(self.record, self.found - (self.record + 1 >> 1), ids << 3)
         self.table[self.slots] = np.where(hit, self.found + (self.record < 7), missed)
 
@@ -114,7 +123,7 @@ def _encode(blocks: list[np.ndarray], shares: np.ndarray) -> list[bytes]:
         low[done] = settled << _WORD
         span[done] <<= _WORD
         two.learn(now, hit_2)
-        one.learn(now, hit_1)
+        one.learn(now, hit_1, ~hit_2)
     for part in (low >> _WORD, low & _HALF):
         out[used] = part
         used += 1
@@ -161,7 +170,7 @@ def _decode(coded: list[bytes], sizes: np.ndarray, shares: np.ndarray) -> list[n
         span[done] <<= _WORD
         ids[step + 2, :n] = now
         two.learn(now, hit_2)
-        one.learn(now, hit_1)
+        one.learn(now, hit_1, ~hit_2)
     return [ids[2:size + 2, k].astype(np.uint16) for k, size in enumerate(sizes)]
 
 
