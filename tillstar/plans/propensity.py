@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.sources.storage import store_and_read
+
 HORIZON_DAYS = 91
 FEATURES = ["days_since_order", "orders_13w", "orders_52w", "orders_all", "paid_52w",
             "active_weeks_13w", "conversions", "days_since_conversion", "log_paid_all"]
@@ -83,6 +85,7 @@ def fit(conversions: DataFrame, orders: DataFrame, customers: DataFrame,
              .join(labels(orders, customers, train_cut + dt.timedelta(days=1), as_of),
                    "customer_id", "left")
              .withColumn("label", F.coalesce(F.col("label"), F.lit(0.0))))
+    train = store_and_read(train, "propensity_training")  # every stage and iteration reads it
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
@@ -92,7 +95,7 @@ def fit(conversions: DataFrame, orders: DataFrame, customers: DataFrame,
 
 def score(model: PipelineModel, conversions: DataFrame, orders: DataFrame,
           customers: DataFrame, as_of: dt.date) -> DataFrame:
-    scored = model.transform(features(conversions, orders, customers, as_of))
+    scored = model.transform(store_and_read(features(conversions, orders, customers, as_of), "propensity_features"))
     return scored.select("customer_id",
                          vector_to_array("probability")[1].alias("score"))
 
