@@ -35,6 +35,14 @@ def test_ids_survive_the_coder(ids):
     assert np.array_equal(id_coder.unpack(id_coder.pack(ids, shares), shares), ids)
 
 
+def test_the_least_expected_proposal_keeps_a_part():
+    # Random ids teach that one id of context says little, a long pattern that two say all; then the pattern breaks.
+    noise = np.random.default_rng(1).integers(1000, 60000, 3000)
+    ids = np.concatenate([noise, np.tile([1, 2, 1, 3], 800), [1, 2, 1, 2]]).astype(np.uint16)
+    shares = id_coder.frequencies(ids)
+    assert np.array_equal(id_coder.unpack(id_coder.pack(ids, shares), shares), ids)
+
+
 def test_a_damaged_block_is_noticed():
     ids = np.arange(500, dtype=np.uint16)
     shares = id_coder.frequencies(ids)

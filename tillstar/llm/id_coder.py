@@ -27,7 +27,9 @@ _ONE = 1 << 16  # shares of the distribution add up to this
 # Share that an order first claims for its proposal after 0 to 7 recent successes.
 _CLAIM_1 = (np.array([0.02, 0.12, 0.25, 0.38, 0.5, 0.6, 0.7, 0.85]) * _ONE).astype(np.int32)
 _CLAIM_2 = (np.array([0.05, 0.4, 0.6, 0.72, 0.8, 0.86, 0.9, 0.95]) * _ONE).astype(np.int32)
-_LEAST, _MOST = np.int32(64), np.int32(65000)  # claims stay within these, so every id keeps a part
+# Claims stay within these.  An order's part of what the other leaves must not round to nothing:
+# (_ONE - _MOST) * _LEAST >= _ONE.
+_LEAST, _MOST = np.int32(256), np.int32(65000)
 _HALF = np.uint64(0xFFFFFFFF)
 _WORD = np.uint64(32)
 
