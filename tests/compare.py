@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -66,3 +69,24 @@ def assert_same_rows(df, sql: str, tables_dir: str):
         only_sql = list((cb - ca).elements())[:5]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only in Spark {only_spark}; "
                              f"only in SQL {only_sql}")
+
+
+def exchanges(df):
+    """Every exchange in the plan of ``df``, but for broadcasts: its columns and what it deals them by."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("formatted")
+    found = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: (.*)", text.getvalue())
+    return [([re.sub(r"#\d+L?", "", c) for c in columns.split(", ")], by) for columns, by in found]
+
+
+@contextlib.contextmanager
+def as_large_tables(spark):
+    """Joins are planned as for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
