@@ -35,3 +35,11 @@ def test_people_meet_by_ids_alone(spark):
         blocks = [columns for columns, _ in exchanges(pairs) if "block" in columns]
     assert blocks and all(set(columns) == {"_id", "year", "block"} for columns in blocks)
     assert sorted((r.prior_id, r._id, r.gap) for r in pairs.collect()) == [(1, 2, 1), (1, 3, 2), (2, 3, 1)]
+
+
+def test_customer_weeks_are_made_where_they_stay(spark):
+    with as_large_tables(spark):
+        view = customer_360(*made_up_star(spark), dt.date(2022, 5, 29))
+        assert not [columns for columns, _ in exchanges(view) if "delivery_week" in columns and "first_name" in columns]
+        assert [(r.customer_id, r.week_counter, r.cum_revenue) for r in view.collect()] == [
+            (n, week, 8) for n in (1, 2) for week in (1, 2, 3, 4)]
