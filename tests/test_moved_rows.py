@@ -43,3 +43,12 @@ def test_customer_weeks_are_made_where_they_stay(spark):
         assert not [columns for columns, _ in exchanges(view) if "delivery_week" in columns and "first_name" in columns]
         assert [(r.customer_id, r.week_counter, r.cum_revenue) for r in view.collect()] == [
             (n, week, 8) for n in (1, 2) for week in (1, 2, 3, 4)]
+
+
+def test_stored_view_is_exchanged_once(spark, scratch):
+    star = made_up_star(spark)
+    for as_of in (dt.date(2022, 5, 15), dt.date(2022, 5, 29)):
+        customer_refresh.refresh(spark, scratch, *star, as_of)
+    with as_large_tables(spark):
+        view = customer_refresh.stored_view(spark, scratch)
+        assert len([columns for columns, _ in exchanges(view) if "cum_revenue" in columns]) == 1
