@@ -60,3 +60,11 @@ def test_pairs_of_large_baskets(spark):
     found = baskets.article_pair_cooccurrence(spark.createDataFrame(lines, "ticket_number long, article string"), 0.5).collect()
     assert len(found) == 40 * 39 and {r.pair_tickets for r in found} == {3}
     assert {r.confidence for r in found if r.article_a == "article 00"} == {0.75}
+
+
+def test_snapshot_tasks_follow_the_orders(spark, monkeypatch):
+    conversions, orders, customers, _, _ = made_up_star(spark)
+    many = orders.crossJoin(spark.range(50)).drop("id")
+    monkeypatch.setattr(training_snapshots, "ORDERS_PER_TASK", 4)
+    found = training_snapshots.training_snapshots(conversions, many, customers, dt.date(2022, 6, 30))
+    assert any("hashpartitioning(customer_id" in by and ", 25)" in by for _, by in exchanges(found))

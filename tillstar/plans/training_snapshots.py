@@ -12,6 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.spreading import partitions_for
+
+ORDERS_PER_TASK = 100_000
 MONEY = "decimal(22,2)"
 
 
@@ -28,7 +31,11 @@ def training_snapshots(conversions: DataFrame, orders: DataFrame, customers: Dat
     Features count facts dated up to the month end; ``paid_next_91`` sums the
     ``days`` after it and is NULL if they are not over by ``as_of``.  Facts of
     unknown customers drop out, and repeated order rows count once.
+
+    A customer's facts meet in one task before they are sent to their month
+    ends.  The number of tasks follows the number of orders, so none grows with the tables.
     """
+    tasks = partitions_for(orders, ORDERS_PER_TASK)
     people = customers.select("sk_customer", "customer_id")
     converted = conversions.join(people, F.col("fk_customer") == F.col("sk_customer"))
     paid = orders.distinct().join(people, F.col("fk_customer") == F.col("sk_customer"))
@@ -51,13 +58,14 @@ def training_snapshots(conversions: DataFrame, orders: DataFrame, customers: Dat
     def of(part: str, column: str) -> Column:
         return F.when(F.col("part") == part, F.col(column))
 
-    spent = (paid.select("customer_id", "order_number", "order_date", "price_paid", F.inline(touched))
+    spent = (paid.select("customer_id", "order_number", "order_date", "price_paid").repartition(tasks, "customer_id")
+             .select("*", F.inline(touched))
              .groupBy("customer_id", "snapshot_date")
              .agg(F.sum(of("month", "price_paid")).alias("month_paid"), F.max(of("month", "order_date")).alias("ordered"),
                   F.count_distinct(of("recent", "order_number")).alias("recent_orders"),
                   F.sum(of("recent", "price_paid")).alias("recent_paid"), F.sum(of("next", "price_paid")).alias("next_paid")))
     months = (wanted.unionByName(won, allowMissingColumns=True).unionByName(spent, allowMissingColumns=True)
-              .groupBy("customer_id", "snapshot_date")
+              .repartition(tasks, "customer_id").groupBy("customer_id", "snapshot_date")
               .agg(*[F.max(c).alias(c) for c in ("wanted", "won", "latest", "month_paid", "ordered", "recent_orders",
                                                  "recent_paid", "next_paid")]))
     so_far = Window.partitionBy("customer_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
