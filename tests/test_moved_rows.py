@@ -68,3 +68,11 @@ def test_snapshot_tasks_follow_the_orders(spark, monkeypatch):
     monkeypatch.setattr(training_snapshots, "ORDERS_PER_TASK", 4)
     found = training_snapshots.training_snapshots(conversions, many, customers, dt.date(2022, 6, 30))
     assert any("hashpartitioning(customer_id" in by and ", 25)" in by for _, by in exchanges(found))
+
+
+def test_till_lines_are_exchanged_once_for_both_tables(spark, data_root, scratch, monkeypatch):
+    seen, checks = [], pipelines.till_lines.line_checks
+    monkeypatch.setattr(pipelines.till_lines, "line_checks", lambda lines: seen.append((lines, lines.storageLevel)) or checks(lines))
+    pipelines.till_line_curation(spark, f"{data_root}/sf0.001", scratch)
+    (lines, level), = seen
+    assert level.useDisk and not lines.storageLevel.useDisk

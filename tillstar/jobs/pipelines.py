@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.profile import describe_columns
+from tillstar.operators.spreading import partitions_for
 from tillstar.plans import salaries as salary_plan
 from tillstar.plans import star_quality, till_lines
 from tillstar.plans.salaries import INGEST_TYPES
@@ -22,6 +24,8 @@ from tillstar.sources import api_pages
 from tillstar.sources.storage import new_run_dir
 from tillstar.sources.tables import Tables
 
+LINES_PER_TASK = 1_000_000
+
 
 @dataclass
 class SalaryLoad:
@@ -76,12 +80,18 @@ def till_line_curation(spark: SparkSession, tables_dir: str,
                        out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Quarantine failing till lines and merge the passing ones into the curated table.
 
-    Returns ``(curated, quarantine)`` as stored.
+    Returns ``(curated, quarantine)`` as stored.  Replays and versions of a
+    ticket line share its key, so the lines are exchanged once, by that key, for both.
     """
     out = out or new_run_dir(spark, "till_curation")
     lines = Tables(spark, tables_dir).bakery_lines
-    till_lines.line_checks(lines).write.parquet(f"{out}/quarantine")
-    curated = merge_line_uploads(spark, till_lines.clean_lines(lines), f"{out}/curated")
+    lines = (lines.repartition(partitions_for(lines, LINES_PER_TASK), "ticket_number", "line_no")
+             .persist(StorageLevel.DISK_ONLY))
+    try:
+        till_lines.line_checks(lines).write.parquet(f"{out}/quarantine")
+        curated = merge_line_uploads(spark, till_lines.clean_lines(lines), f"{out}/curated")
+    finally:
+        lines.unpersist()
     return curated, spark.read.parquet(f"{out}/quarantine")
 
 
