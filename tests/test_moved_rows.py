@@ -76,3 +76,8 @@ def test_till_lines_are_exchanged_once_for_both_tables(spark, data_root, scratch
     pipelines.till_line_curation(spark, f"{data_root}/sf0.001", scratch)
     (lines, level), = seen
     assert level.useDisk and not lines.storageLevel.useDisk
+
+
+def test_streamed_lines_are_sorted_after_their_exchange(spark):
+    lines = spark.createDataFrame([], t.BAKERY_LINES)
+    assert any({"received_at", "article"} <= set(columns) for columns, _ in exchanges(article_daily.first_on_time_versions(lines)))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import line_revenue
 from tillstar.sources.tables import BAKERY_LINES
 
+INTAKE_BYTES = "16m"  # of an upload file to a task, some two million lines
 KEYS = ["ticket_number", "line_no"]
 
 
@@ -29,10 +30,13 @@ def on_time(lateness_hours: float = 48.0) -> Column:
 
 
 def first_on_time_versions(lines: DataFrame, lateness_hours: float = 48.0) -> DataFrame:
-    """Each key's earliest on-time version."""
+    """Each key's earliest on-time version.
+
+    Lines go to their key's task before they are sorted by it, so no task sorts a whole input file.
+    """
     first = F.min(F.struct("received_at", "quantity", "unit_price", "article",
                            "sale_datetime", "sale_date")).alias("_v")
-    return lines.where(on_time(lateness_hours)).groupBy(*KEYS).agg(first).select(*KEYS, "_v.*")
+    return lines.where(on_time(lateness_hours)).repartition(*KEYS).groupBy(*KEYS).agg(first).select(*KEYS, "_v.*")
 
 
 def article_daily(lines: DataFrame, lateness_hours: float = 48.0) -> DataFrame:
@@ -48,9 +52,12 @@ def run_stream(spark: SparkSession, source_dir: str, root: str, lateness_hours:
     """Take in every upload file now under ``source_dir`` and return the daily totals.
 
     Checkpoint and table live under ``root``; a later run with the same
-    ``root`` takes in only new files.
+    ``root`` takes in only new files.  Each task sorts its share of them by day; the intake has a
+    session of its own, in which these shares are small.
     """
-    reader = spark.readStream.schema(BAKERY_LINES)
+    intake = spark.newSession()
+    intake.conf.set("spark.sql.files.maxPartitionBytes", INTAKE_BYTES)
+    reader = intake.readStream.schema(BAKERY_LINES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     query = (reader.parquet(source_dir).where(on_time(lateness_hours))
