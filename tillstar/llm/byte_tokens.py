@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-import re
 from base64 import b64decode
 from pathlib import Path
 from unicodedata import normalize
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -35,8 +35,8 @@ class WordEncoder:
     with it.  All other words go through the tokenizer itself.  Both ways give the same ids.
     """
 
-    _PLAIN = re.compile("[!-~\xa1-\xac\xae-\u024f]+")
-    _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    _PLAIN = r"^[!-~\x{a1}-\x{ac}\x{ae}-\x{24f}]+$"
+    _PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
     _END = "\x7f"
 
     def __init__(self, tokenizer_json: str):
@@ -52,13 +52,17 @@ class WordEncoder:
         self.fast = tiktoken.Encoding("words", pat_str=r"[^\x7f\n]+\x7f|\n", mergeable_ranks=ranks, special_tokens={})
         self.line_end = ranks[b"\n"]
 
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, joined, and how many each has."""
-        plain = np.array([bool(self._PLAIN.fullmatch(w)) and "<|" not in w for w in words], bool)
-        lines = normalize("NFC", "\n".join(w for w, ok in zip(words, plain) if ok)).lower() + "\n" * bool(plain.any())
-        ids = self.fast.encode_to_numpy(self._PARTS.sub(r"\g<0>" + self._END, lines), disallowed_special=())
+        is_plain = pc.and_(pc.match_substring_regex(words, self._PLAIN), pc.invert(pc.match_substring(words, "<|")))
+        plain, chosen = np.array(is_plain, bool), words.filter(is_plain)
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(chosen)], chosen), "\n")[0].as_py()
+        lines = normalize("NFC", lines).lower() + "\n" * bool(len(chosen))
+        parts = pc.replace_substring_regex(pa.scalar(lines), self._PARTS, r"\0" + self._END).as_py()
+        ids = self.fast.encode_to_numpy(parts, disallowed_special=())
         ends = np.flatnonzero(ids == self.line_end)
-        slow = [e.ids for e in self.tokenizer.encode_batch_fast([w for w, ok in zip(words, plain) if not ok], add_special_tokens=False)]
+        slow = [e.ids for e in self.tokenizer.encode_batch_fast(words.filter(pc.invert(is_plain)).to_pylist(),
+                                                                add_special_tokens=False)]
         sizes = np.zeros(len(words), np.int64)
         sizes[plain] = np.diff(ends, prepend=-1) - 1
         sizes[~plain] = [len(found) for found in slow]
