@@ -166,6 +166,22 @@ def test_close_pairs_among_many_similar_pages_are_candidates(documents, spark):
     assert {(k, 300 + k) for k in range(20)} <= {tuple(r) for r in pairs.collect()}
 
 
+def test_a_large_family_is_not_compared_with_each_text_just_outside(documents, spark):
+    def replaced(words, seed, n):
+        places = random.Random(seed).sample(range(150), n)
+        return [f"{seed}x{k}" if k in places else word for k, word in enumerate(words)]
+
+    base = [f"w{k}" for k in range(150)]
+    texts = {k: replaced(base, k, 12) for k in range(300)} | {300 + k: replaced(base, 300 + k, 15) for k in range(20)}
+    texts |= {400 + k: replaced(texts[300 + k], 400 + k, 3) for k in range(20)}
+    found, families = (spark.createDataFrame([(k, 0) for k in ids], "id long, component_id long") for ids in (range(300), texts))
+    pairs = near_duplicates.exact_candidates(documents([(k, " ".join(t)) for k, t in texts.items()]).select("doc_id", "text"),
+                                             found, 1, 80, families)
+    pairs = {tuple(r) for r in pairs.collect()}
+    assert {(300 + k, 400 + k) for k in range(20)} <= pairs
+    assert len(pairs) < 3000  # of 12,000 between the family and the others
+
+
 def test_a_word_added_to_a_short_text_never_hides_its_copy(documents):
     rows = [(2 * k + longer, " ".join(f"w{k}x{n}" for n in range(5 + longer))) for k in range(300) for longer in (0, 1)]
     found = near_duplicates.near_duplicates(documents(rows), shingle_words=2).collect()

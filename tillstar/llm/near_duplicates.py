@@ -19,6 +19,11 @@ With all shingles in one order, rare ones first, two sets can reach the
 similarity only if they share one of their first few shingles, with enough others
 after it.  So no link between them is missed.
 
+Large families of similar texts would share even their rare shingles.  Their members are compared
+by how they differ from the family's centre, the shingles that most of them hold: two sets reach
+the similarity only if they are close to the centre together or share enough of these differences.
+That holds whatever the centre is, so the links stay exact.
+
 Two sets with similarity ``s`` share one of the 42 bands with probability
 ``1 - (1 - s**6)**42``: 0.999997 at 0.8 and more above it.  That holds from about 60
 shingles on; pairs with a smaller set don't depend on bands.
@@ -40,7 +45,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected_components
-from tillstar.llm.texts import WordHashes, shingles
+from tillstar.llm.texts import WordHashes, scramble, shingles
 from tillstar.sources.storage import store_and_read
 
 BUCKET_BITS = 8
@@ -50,6 +55,8 @@ WORTHWHILE = 0.02  # share of the documents that a round must connect for anothe
 SHORT_SET = 60
 ORDER_BITS = 20
 ORDER_SAMPLE = 20_000  # documents whose shingles are counted to tell rare from common ones
+LARGE_FAMILY = 50
+CENTRE_SAMPLE = 100  # members, on average, whose shingles are counted to find a family's centre
 
 _BUCKETS = 1 << BUCKET_BITS
 # Bands take registers from all over: neighbours of an empty bucket hold the same borrowed value.
@@ -165,8 +172,8 @@ def _gathered(ids: DataFrame, leaders: DataFrame, documents: DataFrame) -> DataF
                           "near-texts")
 
 
-def _links(pairs: DataFrame, gathered: DataFrame, width: int, percent: int) -> DataFrame:
-    """The candidate pairs (a, b) that really reach the similarity."""
+def _links(pairs: DataFrame, gathered: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The candidate pairs (a, b) that really reach the similarity, and those that do by their registers."""
     def side(x: str, column: str) -> DataFrame:
         size = [F.col("n_shingles").alias(f"n_{x}")] if column == "registers" else []
         return gathered.select(F.col("doc_id").alias(x), F.col(column).alias(f"{column}_{x}"), *size)
@@ -174,13 +181,17 @@ def _links(pairs: DataFrame, gathered: DataFrame, width: int, percent: int) -> D
     likely = store_and_read(pairs.join(side("b", "registers"), "b").join(side("a", "registers"), "a")
                             .mapInPandas(_plausible(percent / 100), "a long, b long"), "near-candidates")
     return store_and_read(likely.join(side("b", "text"), "b").join(side("a", "text"), "a")
-                          .mapInArrow(_confirmed(width, percent), "a long, b long"), "near-links")
+                          .mapInArrow(_confirmed(width, percent), "a long, b long"), "near-links"), likely
 
 
 def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The members of all bands with the component that each is in so far; only bands with several."""
+    """The members of all bands with the part that each is in so far; only bands with several.
+
+    A part is the ``family`` of ``members`` where they have one, else the component.
+    """
+    family = [c for c in members.columns if c == "family"]
     placed = members.join(found.select(F.col("id").alias("doc_id"), "component_id"), "doc_id", "left").withColumn(
-        "part", F.coalesce("component_id", "doc_id")).drop("component_id")
+        "part", F.coalesce(*family, "component_id", "doc_id")).drop("component_id", *family)
     several = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most"))
     return store_and_read(placed.join(several.filter("least != most").select("band"), "band"), "near-placed")
 
@@ -223,42 +234,100 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     return levels
 
 
-def _rarest(width: int, percent: int, levels: np.ndarray):
+def _held(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for family, text in zip(batch.column("family").to_pylist(), batch.column("text")):
                 found = shingles(known.of(text.as_py()), width)
-                size = len(found)
-                order = np.argsort(levels[found >> np.uint64(64 - ORDER_BITS)], kind="stable")
-                first = found[order[:size - -(-percent * size // 100) + 1]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), family, np.int64)),
+                                                  pa.array(found.view(np.int64))], names=["family", "shingle"])
+    return run
+
+
+def _large_families(texts: DataFrame, families: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, family`` of the ``texts`` in large families, and the ``centre`` of each family."""
+    member = texts.select("doc_id").distinct().join(
+        families.select(F.col("id").alias("doc_id"), F.col("component_id").alias("family")), "doc_id")
+    large = member.groupBy("family").agg(F.count("*").alias("n")).filter(f"n >= {LARGE_FAMILY}")
+    member = store_and_read(member.join(large, "family"), "near-families")
+    few = member.filter(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / CENTRE_SAMPLE)) == 0)
+    counted = few.groupBy("family").agg(F.count("*").alias("counted"))
+    held = texts.join(few, "doc_id").select("family", "text").mapInArrow(_held(width), "family long, shingle long")
+    centres = store_and_read(
+        held.groupBy("family", "shingle").agg(F.count("*").alias("n")).join(counted, "family").filter("2 * n > counted")
+        .groupBy("family").agg(F.collect_list("shingle").alias("centre")), "near-centres")
+    return member.join(centres, "family", "left_semi").select("doc_id", "family"), centres
+
+
+def _rarest(width: int, percent: int, levels: np.ndarray):
+    """The first differences of each set from its ``centre`` or, without that column, from the empty set.
+
+    With ``d`` differences of a set of ``n``, its ``excess`` is ``(100 + percent) * d - (100 - percent) * n``.
+    Two sets reach the similarity if and only if ``2 * (100 + percent)`` times their common differences is at least
+    the sum of their excesses.  ``left`` counts the differences from one on; a row with 0 left stands for the whole
+    set of a family's member.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, centre, key = WordHashes(), np.zeros(0, np.uint64), None
+        for batch in batches:
+            centred = "centre" in batch.schema.names
+            for k, (doc_id, family) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("family").to_pylist())):
+                if centred:
+                    centre = np.sort(batch.column("centre")[k].values.to_numpy().view(np.uint64))
+                    key, family = scramble(np.array([family], np.int64).view(np.uint64)), None
+                found = shingles(known.of(batch.column("text")[k].as_py()), width)
+                apart = np.setxor1d(found, centre, assume_unique=True)
+                apart = apart[np.argsort(levels[apart >> np.uint64(64 - ORDER_BITS)], kind="stable")]
+                excess = (100 + percent) * len(apart) - (100 - percent) * len(found)
+                size = max(len(centre), percent * len(found) / 100)  # of the other set where its excess is least
+                needed = (excess + 2 * percent * size - (100 + percent) * len(centre)) / (2 * (100 + percent))
+                left = np.arange(len(apart), 0, -1)
+                left = left[left >= needed - 1e-6]
+                bands = apart[:len(left)]
+                if centred:  # differences count within the family only
+                    bands, left = np.append(bands ^ key, key), np.append(left, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), doc_id, np.int64)), pa.array(size - np.arange(len(first))),
-                     pa.array(np.full(len(first), size)), pa.array(first.view(np.int64))],
-                    names=["doc_id", "left", "n_shingles", "band"])
+                    [pa.array(np.full(len(left), doc_id, np.int64)), pa.array(left), pa.array(np.full(len(left), excess)),
+                     pa.array(bands.view(np.int64)), pa.repeat(pa.scalar(family, pa.int64()), len(left))],
+                    names=["doc_id", "left", "excess", "band", "family"])
     return run
 
 
 def _sharing_rare(placed: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) apart so far that share a rare shingle and have enough others after it.
+    """All pairs (a, b) apart so far that share a rare difference and have enough others after it.
 
-    Members of a shingle's largest component are only met by the others, not by each other.
+    Members of a difference's largest part are only met by the others, not by each other.  Sets so close to their
+    centre that they need not share any difference are all linked to the closest one.
     """
-    largest = placed.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band").agg(
+    whole, rare = placed.filter("left = 0"), placed.filter("left > 0")
+    closest = whole.groupBy("band").agg(F.min(F.struct("excess", "doc_id", "part")).alias("closest"))
+    central = (whole.join(closest, "band").filter("part != closest.part AND excess + closest.excess <= 0")
+               .select(F.col("closest.doc_id").alias("doc_id_a"), F.col("doc_id").alias("doc_id_b")))
+    largest = rare.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band").agg(
         F.max(F.struct("n", "part")).alias("largest")).select("band", F.col("largest.part").alias("main"))
-    one, other = (placed.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "part", "left", "n_shingles")])
+    one, other = (rare.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "part", "left", "excess")])
                   for x in "ab")
     return (one.join(largest, "band").filter("part_a != main").join(other, "band")
             .filter("part_a != part_b AND (part_b = main OR doc_id_a < doc_id_b)")
-            .filter(F.expr(f"{100 + percent} * least(left_a, left_b) >= {percent} * (n_shingles_a + n_shingles_b)"))
+            .filter(F.expr(f"{2 * (100 + percent)} * least(left_a, left_b) >= excess_a + excess_b"))
+            .select("doc_id_a", "doc_id_b").union(central)
             .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())
 
 
-def exact_candidates(texts: DataFrame, found: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``texts``, not connected in ``found``, with every one that reaches the similarity."""
-    rarest = texts.mapInArrow(_rarest(width, percent, _commonness(texts, width)),
-                              "doc_id long, left long, n_shingles long, band long")
-    return _sharing_rare(_placed(store_and_read(rarest, "near-rarest"), found), percent)
+def exact_candidates(texts: DataFrame, found: DataFrame, width: int, percent: int,
+                     families: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b) of ``texts``, not connected in ``found``, that connect all that the similarity connects.
+
+    ``families`` are components of similar texts, each made of whole components of ``found``; without them
+    these are ``found`` itself.  They don't change what is connected, only how many pairs it takes.
+    """
+    member, centres = _large_families(texts, families or found, width)
+    texts, rarest = texts.select("doc_id", "text"), _rarest(width, percent, _commonness(texts, width))
+    schema = "doc_id long, left long, excess long, band long, family long"
+    rows = texts.join(member, "doc_id", "left").mapInArrow(rarest, schema).union(
+        texts.join(member, "doc_id").join(centres, "family").mapInArrow(rarest, schema))
+    return _sharing_rare(_placed(store_and_read(rows, "near-rarest"), found), percent)
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -281,16 +350,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     members = store_and_read(banded.join(shared, "band"), "near-bands")
     gathered = _gathered(members, leaders, documents)
-    placed, found, turn = members.withColumn("part", F.col("doc_id")), None, 0
+    placed, found, similar, turn = members.withColumn("part", F.col("doc_id")), None, None, 0
     while True:
-        new = _links(_with_leader(placed, turn), gathered, shingle_words, percent)
+        new, likely = _links(_with_leader(placed, turn), gathered, shingle_words, percent)
+        similar = similar.union(likely) if similar else likely
         found = connected_components(found.toDF("a", "b").union(new) if found else new, "a", "b")
         placed, turn = _placed(members, found), turn + 1
         if new.count() <= WORTHWHILE * gathered.count():
             break
     short = leaders.filter(F.col("n_shingles") * percent < 100 * SHORT_SET)
     apart = _gathered(placed.select("doc_id").union(short.select("doc_id")), leaders, documents)
-    new = _links(exact_candidates(apart, found, shingle_words, percent), apart, shingle_words, percent)
+    families = connected_components(found.toDF("a", "b").union(similar), "a", "b")
+    new, _ = _links(exact_candidates(apart, found, shingle_words, percent, families), apart, shingle_words, percent)
     found = connected_components(found.toDF("a", "b").union(new), "a", "b")
     found = found.withColumnRenamed("id", "first_id")
 
