@@ -180,6 +180,13 @@ def test_a_word_added_to_a_short_text_never_hides_its_copy(documents):
     assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(600)}
 
 
+def test_later_rounds_compare_a_text_with_several_others(spark):
+    rows = [(band, doc_id, doc_id) for band in range(1, 13) for doc_id in (0, band)]
+    placed = spark.createDataFrame(rows, "band long, doc_id long, part long")
+    first, later = ([r.a for r in near_duplicates._with_leader(placed, turn).collect() if r.b == 0] for turn in (0, 1))
+    assert len(first) <= 1 and len(later) == len(set(later)) == 3
+
+
 def test_near_duplicates_of_odd_rows(documents, odd_rows):
     found = near_duplicates.near_duplicates(documents(odd_rows)).collect()
     assert len(found) == len(odd_rows) and all(r.kept for r in found)

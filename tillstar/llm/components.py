@@ -24,17 +24,21 @@ def _attach(links: DataFrame, larger: bool) -> DataFrame:
         moved = joined.filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
     else:
         moved = joined.select(F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v"))
-    return moved.filter("u != v").distinct()
+    return moved.filter("u != v")
+
+
+def contracted(links: DataFrame) -> DataFrame:
+    """Links ``u, v`` with ``u > v`` after one round; they connect the same nodes over shorter paths."""
+    return store_and_read(_attach(_attach(links, larger=True), larger=False).distinct(), "components")
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``id, component_id`` for every node with a link to another; the component is its smallest node."""
-    now = store_and_read(links.filter(F.col(a) != F.col(b)).select(
-        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "components")
+    now = contracted(links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")))
     state = F.struct(F.count("*"), F.bit_xor(F.xxhash64("u", "v")))
     seen = now.select(state).first()
     while seen[0][0]:
-        now = store_and_read(_attach(_attach(now, larger=True), larger=False), "components")
+        now = contracted(now)
         last, seen = seen, now.select(state).first()
         if seen == last:
             break

@@ -9,8 +9,8 @@ the rest are confirmed on their full shingle sets.
 
 No pairs are formed inside a group.  Documents with equal shingle sets are
 represented by one of them.  In each round every band names one of its documents
-at random, and every other document is compared with the one that most of its bands
-name.  So a round compares each document once, however large its group is.  Rounds
+at random, and every other document is compared with those that most of its bands
+name.  So the first round compares each document once, later ones a few times, however large its group is.  Rounds
 end when they hardly connect anything any more.
 
 Documents that share a band but are still apart then get exact candidates, and so
@@ -44,7 +44,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.components import connected_components
+from tillstar.llm.components import connected_components, contracted
 from tillstar.llm.texts import WordHashes, scramble, shingles
 from tillstar.sources.storage import store_and_read
 
@@ -52,6 +52,7 @@ BUCKET_BITS = 8
 MANTISSA_BITS = 10
 BAND_WIDTH = 6
 WORTHWHILE = 0.02  # share of the documents that a round must connect for another to follow
+LATER_LEADERS = 3  # that a document is compared with in each round after the first
 SHORT_SET = 60
 ORDER_BITS = 20
 ORDER_SAMPLE = 20_000  # documents whose shingles are counted to tell rare from common ones
@@ -184,29 +185,45 @@ def _links(pairs: DataFrame, gathered: DataFrame, width: int, percent: int) -> t
                           .mapInArrow(_confirmed(width, percent), "a long, b long"), "near-links"), likely
 
 
-def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The members of all bands with the part that each is in so far; only bands with several.
+def _nearest(links: DataFrame) -> DataFrame:
+    """``id, component_id`` with the smallest node each is linked to, which after a contraction is nearly always its component.
+
+    What this leaves apart is at worst compared once more.
+    """
+    return links.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("component_id"))
+
+
+def _with_parts(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of all bands with the ``part`` that each is in so far.
 
     A part is the ``family`` of ``members`` where they have one, else the component.
     """
     family = [c for c in members.columns if c == "family"]
-    placed = members.join(found.select(F.col("id").alias("doc_id"), "component_id"), "doc_id", "left").withColumn(
+    return members.join(found.select(F.col("id").alias("doc_id"), "component_id"), "doc_id", "left").withColumn(
         "part", F.coalesce(*family, "component_id", "doc_id")).drop("component_id", *family)
+
+
+def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members with their parts; only bands with several."""
+    placed = _with_parts(members, found)
     several = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most"))
     return store_and_read(placed.join(several.filter("least != most").select("band"), "band"), "near-placed")
 
 
 def _with_leader(placed: DataFrame, turn: int) -> DataFrame:
-    """A pair (a, b) for each document b: of the random leaders of its bands that it isn't connected to, the most frequent.
+    """Pairs (a, b) of each document b with the most frequent of the random leaders of its bands that it isn't connected to.
 
-    At first all bands of a group agree on its leader; later turns try a different one in each band.
+    At first all bands of a group agree on its leader, and one is enough; later turns try a different one in each band.
     """
     luck = F.xxhash64("doc_id", F.lit(turn), *(["band"] if turn else []))
     leader = placed.groupBy("band").agg(
-        F.min(F.struct(luck, F.col("doc_id").alias("a"), F.col("part").alias("own"))).alias("leader"))
+        F.min(F.struct(luck, F.col("doc_id").alias("a"), F.col("part").alias("own"))).alias("leader"),
+        F.min("part").alias("least"), F.max("part").alias("most")).filter("least != most")
     named = placed.join(leader.select("band", "leader.a", "leader.own"), "band").filter("part != own")
-    return (named.groupBy(F.col("doc_id").alias("b"), "a").agg(F.count("*").alias("times"))
-            .groupBy("b").agg(F.max_by("a", F.struct("times", F.xxhash64("a"))).alias("a")).select("a", "b"))
+    return (named.select(F.col("doc_id").alias("b"), "a").repartition("b")  # once for both groupings
+            .groupBy("b", "a").agg(F.count("*").alias("times"))
+            .groupBy("b").agg(F.sort_array(F.collect_list(F.struct("times", F.xxhash64("a"), "a")), asc=False).alias("named"))
+            .select(F.explode(F.slice("named", 1, LATER_LEADERS if turn else 1)["a"]).alias("a"), "b"))
 
 
 def _counts(width: int):
@@ -317,9 +334,10 @@ def _sharing_rare(placed: DataFrame, percent: int) -> DataFrame:
 
 def exact_candidates(texts: DataFrame, found: DataFrame, width: int, percent: int,
                      families: DataFrame | None = None) -> DataFrame:
-    """Pairs (a, b) of ``texts``, not connected in ``found``, that connect all that the similarity connects.
+    """Pairs (a, b) of ``texts``, not in one part of ``found``, that connect all that the similarity connects.
 
-    ``families`` are components of similar texts, each made of whole components of ``found``; without them
+    Documents of one part must be connected; connected ones may still be in several.
+    ``families`` are components of similar texts, each made of whole parts of ``found``; without them
     these are ``found`` itself.  They don't change what is connected, only how many pairs it takes.
     """
     member, centres = _large_families(texts, families or found, width)
@@ -350,19 +368,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     members = store_and_read(banded.join(shared, "band"), "near-bands")
     gathered = _gathered(members, leaders, documents)
-    placed, found, similar, turn = members.withColumn("part", F.col("doc_id")), None, None, 0
+    compared, placed, links, similar = gathered.count(), members.withColumn("part", F.col("doc_id")), None, None
+    connected = turn = 0
     while True:
         new, likely = _links(_with_leader(placed, turn), gathered, shingle_words, percent)
         similar = similar.union(likely) if similar else likely
-        found = connected_components(found.toDF("a", "b").union(new) if found else new, "a", "b")
-        placed, turn = _placed(members, found), turn + 1
-        if new.count() <= WORTHWHILE * gathered.count():
+        new_links = new.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        links, turn = contracted(links.union(new_links) if links else new_links), turn + 1
+        before, connected = connected, links.count()
+        if connected - before <= WORTHWHILE * compared:
             break
+        placed = _with_parts(members, _nearest(links))
+    found = _nearest(links)
+    placed = _placed(members, found)
     short = leaders.filter(F.col("n_shingles") * percent < 100 * SHORT_SET)
     apart = _gathered(placed.select("doc_id").union(short.select("doc_id")), leaders, documents)
-    families = connected_components(found.toDF("a", "b").union(similar), "a", "b")
+    families = connected_components(links.toDF("a", "b").union(similar), "a", "b")
     new, _ = _links(exact_candidates(apart, found, shingle_words, percent, families), apart, shingle_words, percent)
-    found = connected_components(found.toDF("a", "b").union(new), "a", "b")
+    found = connected_components(links.toDF("a", "b").union(new), "a", "b")
     found = found.withColumnRenamed("id", "first_id")
 
     return (sketches.select("doc_id", "n_shingles", "digest").join(copies, ["doc_id", "digest"], "left")
