@@ -70,6 +70,28 @@ def test_token_files_hold_what_the_tokenizer_gives(documents, odd_rows):
     assert found == expected
 
 
+def test_each_distinct_word_is_encoded_once():
+    import pyarrow as pa
+
+    from tillstar.llm.token_files import _token_ids
+
+    class Lengths:
+        """Gives every word its length as its one id, and a word of five signs none."""
+        seen = []
+
+        def encode(self, words):
+            self.seen += words.to_pylist()
+            sizes = np.array([len(w) not in (0, 5) for w in self.seen], np.int64)
+            return np.array([len(w) for w, size in zip(self.seen, sizes) if size], np.int64), sizes
+
+    texts = pa.array(["a bb a", None, "", " bb\n\nccc ", "ddddd a", "a " * 3000])
+    ids, sizes = _token_ids(texts, Lengths(), 9)
+    assert ids.tolist() == [1, 2, 1, 9, 9, 9, 2, 3, 9, 1, 9, *[1] * 3000, 9]
+    assert sizes.tolist() == [4, 1, 1, 3, 2, 3001]
+    assert sorted(set(Lengths.seen) - {""}) == ["a", "bb", "ccc", "ddddd"]
+    assert len(Lengths.seen) == len(set(Lengths.seen))
+
+
 # Toxicity ----------------------------------------------------------------------
 
 def test_noisy_or_learns_and_locates_offending_sentences(documents):

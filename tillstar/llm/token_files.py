@@ -1,7 +1,7 @@
 """Token ids of whole documents in compressed binary files, written and read in parallel.
 
-Documents are range-partitioned and sorted by id, tokenised word by word with a
-cache (white space always separates tokens) and written as one file per
+Documents are range-partitioned and sorted by id, tokenised by their distinct
+words (white space always separates tokens) and written as one file per
 partition, in ascending ``doc_id`` order over all files.  A file is a sequence
 of sections of some 16 million ids.  A section holds the documents' ids and
 lengths, the frequency table and the blocks of :mod:`tillstar.llm.id_coder`.
@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,45 +32,24 @@ from tillstar.llm.id_coder import frequencies, pack, unpack
 from tillstar.sources.storage import new_run_dir, store_and_read
 
 SECTION = 1 << 24
+PIECE_TEXT = 24 << 20  # bytes tokenised at a time
 _HEAD = "<4sIIQ"
 _BLOCK = np.dtype([("ids", "<u4"), ("checksum", "<u4"), ("bytes", "<u4")])
 
 
-class _Words(dict):
-    """Numbers words as they come up, and keeps the token ids of each."""
-
-    def __init__(self, tokenizer: WordEncoder, end_id: int):
-        super().__init__()
-        self.tokenizer = tokenizer
-        self.new: list[bytes] = []
-        self.starts, self.sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
-        self.flat = np.array([end_id], np.uint16)
-
-    def __missing__(self, word: bytes) -> int:
-        self.new.append(word)
-        number = self[word] = len(self) + 1  # 0 is the end of a document
-        return number
-
-    def ids(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each with its end id, and the number of ids of each text."""
-        numbers = []
-        for text in texts:
-            found = (text or "").encode("utf-8", "surrogatepass").split()
-            numbers.append(np.fromiter(map(self.__getitem__, found), np.int64, len(found)))
-            numbers.append(np.zeros(1, np.int64))
-        if self.new:
-            coded, sizes = self.tokenizer.encode([w.decode("utf-8", "replace") for w in self.new])
-            self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes) - sizes)
-            self.sizes = np.append(self.sizes, sizes)
-            self.flat = np.append(self.flat, coded.astype(np.uint16))
-            self.new = []
-        words = np.concatenate([np.zeros(0, np.int64), *numbers])
-        sizes = self.sizes.take(words)
-        ends = np.cumsum(sizes)
-        ids = self.flat.take(np.repeat(self.starts.take(words) - ends + sizes, sizes)
-                             + np.arange(ends[-1] if len(ends) else 0))
-        stops = np.concatenate([[0], ends[np.flatnonzero(words == 0)]])
-        return ids, np.diff(stops)
+def _token_ids(texts: pa.StringArray, tokenizer: WordEncoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each with its end id, and the number of ids of each text."""
+    words = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded = words.flatten().dictionary_encode()
+    flat, sizes = tokenizer.encode(coded.dictionary)
+    flat, sizes = np.append(flat, end_id).astype(np.uint16), np.append(sizes, 1)  # the last word ends a document
+    stops = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
+    numbers = np.insert(coded.indices.to_numpy(), stops, len(sizes) - 1)
+    starts, counts = np.cumsum(sizes) - sizes, sizes[numbers]
+    ends = np.cumsum(counts)
+    places = np.repeat(starts[numbers] - ends + counts, counts)
+    places += np.arange(len(places))
+    return flat[places], np.diff(ends[stops + np.arange(len(stops))], prepend=0)
 
 
 def _write_section(out, doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> None:
@@ -109,7 +89,7 @@ def _writer(folder: str, tokenizer_json: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; sharing out words costs more than it saves
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}.ids"
-        words = _Words(WordEncoder(tokenizer_json), end_id)
+        tokenizer = WordEncoder(tokenizer_json)
         documents = total = 0
         with whole_file(path) as out:
             held: list = []
@@ -120,11 +100,10 @@ def _writer(folder: str, tokenizer_json: str, end_id: int):
                 held.clear()
 
             for batch in batches:
-                if len(words) > 1_000_000:
-                    words = _Words(words.tokenizer, end_id)
-                for k in range(0, len(batch), 1000):
-                    piece = batch.slice(k, 1000)
-                    ids, sizes = words.ids(piece.column("text").to_pylist())
+                step = max(1, len(batch) * PIECE_TEXT // max(batch.nbytes, PIECE_TEXT))
+                for k in range(0, len(batch), step):
+                    piece = batch.slice(k, step)
+                    ids, sizes = _token_ids(piece.column("text"), tokenizer, end_id)
                     held.append((piece.column("doc_id"), sizes, ids))
                     documents, total = documents + len(sizes), total + len(ids)
                     if sum(len(h[2]) for h in held) >= SECTION:
